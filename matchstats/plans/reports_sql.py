@@ -127,7 +127,7 @@ def _runs(timeline: str) -> str:
         SELECT *, rn - row_number() OVER (PARTITION BY team ORDER BY rn) AS island FROM looked WHERE clean
     ), runs AS (
         SELECT team, island, count(*) AS len, min(d) AS s, max(d) AS e, min(rn) AS start_rn,
-               arg_max(next_opp, rn) AS broken
+               arg_max_null(next_opp, rn) AS broken
         FROM islands GROUP BY team, island
     )"""
 
