@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # the no-break space U+00A0 and the byte-order mark U+FEFF are not.
 CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 
-# The same set as a regular-expression character class, for SQL oracles.
-CONTROL_CLASS_SQL = r"[\x00-\x20]"
+# The no-break space U+00A0, also stripped when names are normalised for comparison.
+NO_BREAK_SPACE = "\u00a0"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +27,7 @@ def strip(c: Column | str) -> Column:
 def strip_nbsp_lower(c: Column | str) -> Column:
     """Normalised spelling of a name: strip control characters, spaces and
     no-break spaces at both ends, then lower-case (Unicode aware)."""
-    return F.lower(F.btrim(_col(c), F.lit(CONTROL_CHARS + " ")))
+    return F.lower(F.btrim(_col(c), F.lit(CONTROL_CHARS + NO_BREAK_SPACE)))
 
 
 def split_fields(line: Column | str) -> Column:
