@@ -219,13 +219,14 @@ def major_matches(results: DataFrame, since_year: int = 1990) -> DataFrame:
     return results.where(tournament_matches("tournament", MAJOR_TOURNAMENTS) & since("date", since_year))
 
 
-def eligible_team_pool(results: DataFrame, since_year: int = 1990) -> DataFrame:
-    """Distinct non-null raw names: home sides of major matches since
-    ``since_year`` together with away sides of all matches.
+def eligible_team_pool(results: DataFrame, tournaments: Sequence[str] = MAJOR_TOURNAMENTS) -> DataFrame:
+    """Distinct non-null raw names: home sides of the given tournaments' matches
+    (any year) together with away sides of all matches.
 
     This is the team list of the original clean-sheet job, kept as an audit
-    table; the clean-sheet reports themselves do not depend on it."""
-    homes = major_matches(results, since_year).select(F.col("home_team").alias("team"))
+    table. Its away half is not filtered by tournament, so it admits every team
+    that ever played away; the clean-sheet reports do not depend on it."""
+    homes = results.where(tournament_matches("tournament", tournaments)).select(F.col("home_team").alias("team"))
     aways = results.select(F.col("away_team").alias("team"))
     return homes.unionByName(aways).where(F.col("team").isNotNull()).distinct()
 
@@ -315,7 +316,7 @@ def stage_counts(results: DataFrame, goals: DataFrame, wc_since: int = 1970, maj
         ("world_cup_goals", wc_goals),
         ("world_cup_scoring_teams", wc_goals.select("team").distinct()),
         ("major_matches", major),
-        ("team_pool", eligible_team_pool(results, major_since)),
+        ("team_pool", eligible_team_pool(results)),
         ("team_match_rows", clean_sheet_timeline_all_dates(major)),
     ]
     parts = [

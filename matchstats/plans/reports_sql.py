@@ -163,7 +163,7 @@ FROM best WHERE k = 1 ORDER BY len DESC, team LIMIT 15
 """
 
 ELIGIBLE_TEAM_POOL_SQL = f"""
-SELECT home_team AS team FROM results WHERE {_MAJOR} AND {date_('date')} >= DATE '1990-01-01' AND home_team IS NOT NULL
+SELECT home_team AS team FROM results WHERE {_MAJOR} AND home_team IS NOT NULL
 UNION
 SELECT away_team FROM results WHERE away_team IS NOT NULL
 """

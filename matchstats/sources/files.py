@@ -19,11 +19,15 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
+# NULL is written as an empty unquoted field and the empty string as a quoted
+# empty field. Reading back, the empty unquoted field arrives as this marker (a
+# text no real value holds), so NULL and "" stay apart instead of both
+# becoming NULL.
+_READ_NULL_MARKER = "\u0000\u0001null\u0001\u0000"
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
@@ -55,7 +59,7 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header. Without a schema every column is text and
     named by the header; with one, columns are matched by header name."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", _READ_NULL_MARKER)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)
@@ -74,7 +78,7 @@ def sink_csv(df: DataFrame, path: str) -> None:
     The write is a Spark job with a commit protocol: a task lost mid-way is
     retried, and a rerun after a failure leaves exactly one copy.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").csv(path)
 
 
 def publish_csv(df: DataFrame, path: str) -> DataFrame:
