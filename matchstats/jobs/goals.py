@@ -102,3 +102,8 @@ def confederation_goals_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     return confederations.confederation_goals_by_year(
         read_goalscorers(spark, data_dir), read_confederation_entries(spark, data_dir)
     )
+
+
+def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of different opponents of every team."""
+    return goals.approx_distinct_opponents(read_results(spark, data_dir))

@@ -149,3 +149,18 @@ def approx_goal_minute_quantiles(results: DataFrame, goals: DataFrame, accuracy:
     return joined.groupBy("tournament").agg(q.alias("q")).select(
         "tournament", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")
     )
+
+
+def approx_distinct_opponents(results: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct opponents per stripped team name.
+
+    HyperLogLog++ sketches (``approx_count_distinct``) are built per task and
+    merged, so a team with very many matches costs one fixed-size sketch per
+    task rather than a set of all its opponents."""
+    h, a = strip("home_team"), strip("away_team")
+    sides = results.select(
+        F.inline(F.array(F.struct(h.alias("team"), a.alias("opponent")), F.struct(a.alias("team"), h.alias("opponent"))))
+    )
+    return sides.where(F.col("team").isNotNull()).groupBy("team").agg(
+        F.approx_count_distinct("opponent", rsd=relative_sd).alias("opponents")
+    )

@@ -151,3 +151,5 @@ FROM goalscorers WHERE {date_('date')} IS NOT NULL AND coalesce({strip('team')},
 """
 
 RESULTS_CSV_ROUNDTRIP_SQL = f"SELECT {_RESULTS} FROM results"
+
+MATCH_LINES_INCREMENTAL_INGEST_SQL = MATCH_LINES_PARSE_SQL

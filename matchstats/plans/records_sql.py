@@ -169,3 +169,5 @@ CLEAN_SHEET_RUNS_ALL_SQL = f"""
 WITH {_runs('clean_sheet')}
 SELECT team, start_seq, length, start_date, end_date, broken_by FROM r
 """
+
+TEAM_RECORDS_STREAM_SQL = TEAM_RECORDS_SQL

@@ -194,3 +194,15 @@ SELECT stage, CAST(row_count AS BIGINT) AS row_count FROM (
 TOURNAMENT_MATCH_FILTER_SQL = f"""
 SELECT * FROM results WHERE tournament IN ('FIFA World Cup') AND {date_('date')} >= DATE '1970-01-01'
 """
+
+LATE_GOAL_MATCHES_STREAM_SQL = LATE_GOAL_MATCHES_SQL
+
+WORLD_CUP_GOALS_STREAM_SQL = TEAM_GOAL_SPAN_SQL
+
+LIVE_MATCH_GOALS_STREAM_SQL = """
+SELECT date, home_team, away_team,
+       CAST(count(*) FILTER (WHERE team = home_team) AS BIGINT) AS home_goals,
+       CAST(count(*) FILTER (WHERE team <> home_team AND team = away_team) AS BIGINT) AS away_goals,
+       CAST(count(*) FILTER (WHERE NOT (team = home_team) AND NOT (team = away_team)) AS BIGINT) AS other_goals
+FROM goalscorers GROUP BY date, home_team, away_team
+"""

@@ -73,3 +73,21 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(goal_jobs.penalty_share_by_team(spark, sf001))
     assert "ReadSchema: struct<team:string,own_goal:string,penalty:string>" in plan
     assert "PushedFilters: [IsNotNull(own_goal), EqualTo(own_goal,FALSE)]" in plan
+
+
+def test_distinct_opponent_estimates_are_within_bounds(spark, sf001, duck_sf001):
+    from matchstats.plans.sqltext import strip
+
+    got = {r["team"]: r["opponents"] for r in goal_jobs.approx_distinct_opponents(spark, sf001).collect()}
+    exact = dict(
+        duck_sf001.sql(
+            f"""SELECT team, count(DISTINCT opp) FROM (
+                    SELECT {strip('home_team')} AS team, {strip('away_team')} AS opp FROM results
+                    UNION ALL SELECT {strip('away_team')}, {strip('home_team')} FROM results)
+                WHERE team IS NOT NULL GROUP BY team"""
+        ).fetchall()
+    )
+    assert set(got) == set(exact)
+    errors = [abs(got[t] - exact[t]) / max(exact[t], 1) for t in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
