@@ -22,28 +22,48 @@ STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd, alone or followed by 'T' or a space and a time part.
 DATE_PATTERN = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ].*)?\z"
 
+# The yyyy-MM-dd part alone (ten characters).
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
 # Marker of an unplayed match in score columns.
 UNPLAYED = "NA"
 
 
+def _is_digit(ch: Column) -> Column:
+    return (ch >= F.lit("0")) & (ch <= F.lit("9"))
+
+
+def _plain_int(s: Column) -> Column:
+    """``[+-]digits`` text as an int. The first and last characters are checked
+    here; ``try_cast`` rejects any other character inside and out-of-range
+    values. (The checks matter: a cast would also trim a DEL character.)"""
+    first, last = F.substring(s, 1, 1), F.substring(s, -1, 1)
+    shaped = _is_digit(last) & (_is_digit(first) | first.isin("+", "-")) & ~s.contains(".")
+    return F.when(shaped, s.try_cast("int"))
+
+
 def int_lenient(c: Column | str) -> Column:
-    """Integer part of stripped text that reads ``[+-]digits[.digits]``, else NULL."""
-    return F.regexp_extract(strip(c), INT_PATTERN, 1).try_cast("int")
+    """Integer part of stripped text that reads ``[+-]digits[.digits]``, else NULL.
+
+    Plain integers take a cheap cast; only text with a point goes through the
+    regular expression, which costs far more per row."""
+    s = strip(c)
+    with_point = F.when(s.contains("."), F.regexp_extract(s, INT_PATTERN, 1).try_cast("int"))
+    return F.coalesce(_plain_int(s), with_point)
 
 
 def int_strict(c: Column | str, what: str = "score") -> Column:
     """Stripped ``[+-]digits`` as an int; anything else (NULL included) fails the query."""
     s = strip(c)
-    ok = s.rlike(STRICT_INT_PATTERN) & s.try_cast("int").isNotNull()
-    return F.when(ok, s.try_cast("int")).otherwise(
+    value = _plain_int(s)
+    return F.when(value.isNotNull(), value).otherwise(
         F.raise_error(F.concat(F.lit(f"malformed {what}: "), F.coalesce(s, F.lit("NULL"))))
     )
 
 
 def is_strict_int(c: Column | str) -> Column:
     """True when stripped text is ``[+-]digits`` that fits an int; NULL text gives false."""
-    s = strip(c)
-    return F.coalesce(s.rlike(STRICT_INT_PATTERN) & s.try_cast("int").isNotNull(), F.lit(False))
+    return F.coalesce(_plain_int(strip(c)).isNotNull(), F.lit(False))
 
 
 def is_na(c: Column | str) -> Column:
@@ -53,8 +73,15 @@ def is_na(c: Column | str) -> Column:
 
 def parse_date(c: Column | str) -> Column:
     """The valid ``yyyy-MM-dd`` at the start of stripped text, alone or before 'T'
-    or a space, as a DATE; every other text gives NULL."""
-    return F.regexp_extract(strip(c), DATE_PATTERN, 1).try_cast("date")
+    or a space, as a DATE; every other text gives NULL.
+
+    The first ten characters are checked with a short anchored pattern and
+    cast; the rest of the text only needs its first character looked at."""
+    s = strip(c)
+    head = F.substring(s, 1, 10)
+    after = F.substring(s, 11, 1)
+    shaped = head.rlike(DAY_PATTERN) & ((F.length(s) == 10) | after.isin("T", " "))
+    return F.when(shaped, head.try_cast("date"))
 
 
 def parse_flag(c: Column | str, true_text: str = "TRUE", false_text: str = "FALSE") -> Column:

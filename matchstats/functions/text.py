@@ -20,8 +20,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove U+0000..U+0020 from both ends; NULL stays NULL."""
-    return F.btrim(_col(c), F.lit(CONTROL_CHARS))
+    """Remove U+0000..U+0020 from both ends; NULL stays NULL.
+
+    Most values have nothing to strip, so the trim only runs when the first or
+    last character is at most U+0020 (a one-character comparison in UTF-8 byte
+    order, where every longer character sorts above the space)."""
+    col = _col(c)
+    edge = (F.substring(col, 1, 1) <= F.lit(" ")) | (F.substring(col, -1, 1) <= F.lit(" "))
+    return F.when(edge, F.btrim(col, F.lit(CONTROL_CHARS))).otherwise(col)
 
 
 def strip_nbsp_lower(c: Column | str) -> Column:

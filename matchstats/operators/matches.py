@@ -117,22 +117,33 @@ def unpivot_sides(results: DataFrame, strip_names: bool = True, extra: Sequence[
     parsed ``date`` and the given extra columns.
 
     Names are stripped unless ``strip_names`` is false (then the raw text is kept);
-    the scores are the lenient integers of the raw text. ``inline`` of a
-    two-element array keeps this a single projection: no union, no second scan.
+    the scores are the lenient integers of the raw text. Every value is parsed
+    once in a projection (compiled, with common subexpressions shared) and the
+    two rows are then produced by ``inline`` of a two-element array: no union,
+    no second scan.
     """
 
     def nm(c: str) -> Column:
         return strip(c) if strip_names else F.col(c)
 
-    hs, as_ = int_lenient("home_score"), int_lenient("away_score")
+    parsed = results.select(
+        parse_date("date").alias("date"),
+        nm("home_team").alias("_home"),
+        nm("away_team").alias("_away"),
+        int_lenient("home_score").alias("_hs"),
+        int_lenient("away_score").alias("_as"),
+        *[F.col(c) for c in extra],
+    )
     extras = [F.col(c) for c in extra]
     home = F.struct(
-        nm("home_team").alias("team"), nm("away_team").alias("opponent"), hs.alias("gf"), as_.alias("ga"), *extras
+        F.col("_home").alias("team"), F.col("_away").alias("opponent"), F.col("_hs").alias("gf"),
+        F.col("_as").alias("ga"), *extras,
     )
     away = F.struct(
-        nm("away_team").alias("team"), nm("home_team").alias("opponent"), as_.alias("gf"), hs.alias("ga"), *extras
+        F.col("_away").alias("team"), F.col("_home").alias("opponent"), F.col("_as").alias("gf"),
+        F.col("_hs").alias("ga"), *extras,
     )
-    return results.select(parse_date("date").alias("date"), F.inline(F.array(home, away)))
+    return parsed.select("date", F.inline(F.array(home, away)))
 
 
 def join_on_match_key(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -51,23 +51,29 @@ def number_rows(
     order = _order(tie_break)
     in_day = Window.partitionBy(key, date_col).orderBy(*order)
     earlier_in_day = in_day.rowsBetween(_UNBOUNDED, -1)
-    ranked = df.withColumn("_pos_in_day", F.row_number().over(in_day))
+    whole_day = Window.partitionBy(key, date_col)
+    # Day totals come from the same window pass as the in-day positions, so
+    # the per-day branch below reuses this pass's shuffle instead of scanning
+    # and parsing the input a second time.
+    cols = {"_pos_in_day": F.row_number().over(in_day), "_day_rows": F.count(F.lit(1)).over(whole_day)}
     if flag is not None:
-        ranked = ranked.withColumn(
-            "_fails_in_day", F.coalesce(F.sum((~F.col(flag)).cast("long")).over(earlier_in_day), F.lit(0))
-        )
+        fails = (~F.col(flag)).cast("long")
+        cols["_fails_in_day"] = F.coalesce(F.sum(fails).over(earlier_in_day), F.lit(0))
+        cols["_day_fails"] = F.sum(fails).over(whole_day)
+    ranked = df.withColumns(cols)
 
-    aggs = [F.count(F.lit(1)).alias("_day_rows")]
-    if flag is not None:
-        aggs.append(F.sum((~F.col(flag)).cast("long")).alias("_day_fails"))
-    days = ranked.groupBy(key, date_col).agg(*aggs)
+    day_cols = ["_day_rows"] + (["_day_fails"] if flag is not None else [])
+    days = ranked.where(F.col("_pos_in_day") == 1).select(key, date_col, *day_cols)
     before = Window.partitionBy(key).orderBy(date_col).rowsBetween(_UNBOUNDED, -1)
     offsets = [F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_row_offset")]
     if flag is not None:
         offsets.append(F.coalesce(F.sum("_day_fails").over(before), F.lit(0)).alias("_fail_offset"))
     days = days.select(key, date_col, *offsets)
 
-    out = ranked.join(days, on=[key, date_col], how="inner").withColumn(
+    # One offset row per key and day: as many rows as the input has days, so it
+    # grows with the data and is never broadcast. The ranked side is already
+    # partitioned on (key, date); only the offsets move.
+    out = ranked.drop(*day_cols).join(days.hint("merge"), on=[key, date_col], how="inner").withColumn(
         seq_col, (F.col("_row_offset") + F.col("_pos_in_day")).cast("long")
     )
     drop = ["_pos_in_day", "_row_offset"]

@@ -233,19 +233,22 @@ def eligible_team_pool(results: DataFrame, tournaments: Sequence[str] = MAJOR_TO
 
 def clean_sheet_timeline(results: DataFrame) -> DataFrame:
     """Two rows per match, one per raw side: ``date, team, opponent, clean``;
-    clean when the opponent's score reads as 0 (a missing score is not clean)."""
-    home_score, away_score = int_lenient("home_score"), int_lenient("away_score")
+    clean when the opponent's score reads as 0 (a missing score is not clean).
+    Values are parsed once in a projection, then unpivoted."""
+    parsed = results.select(
+        parse_date("date").alias("date"),
+        "home_team",
+        "away_team",
+        int_lenient("away_score").eqNullSafe(0).alias("_home_clean"),
+        int_lenient("home_score").eqNullSafe(0).alias("_away_clean"),
+    )
     home = F.struct(
-        F.col("home_team").alias("team"),
-        F.col("away_team").alias("opponent"),
-        away_score.eqNullSafe(0).alias("clean"),
+        F.col("home_team").alias("team"), F.col("away_team").alias("opponent"), F.col("_home_clean").alias("clean")
     )
     away = F.struct(
-        F.col("away_team").alias("team"),
-        F.col("home_team").alias("opponent"),
-        home_score.eqNullSafe(0).alias("clean"),
+        F.col("away_team").alias("team"), F.col("home_team").alias("opponent"), F.col("_away_clean").alias("clean")
     )
-    return results.select(parse_date("date").alias("date"), F.inline(F.array(home, away))).where(
+    return parsed.select("date", F.inline(F.array(home, away))).where(
         F.col("team").isNotNull() & F.col("date").isNotNull()
     )
 
