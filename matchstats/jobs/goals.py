@@ -107,3 +107,8 @@ def confederation_goals_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of different opponents of every team."""
     return goals.approx_distinct_opponents(read_results(spark, data_dir))
+
+
+def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches won by a team that trailed at some point, from goal order."""
+    return goals.comeback_wins(read_results(spark, data_dir), read_goalscorers(spark, data_dir))

@@ -164,3 +164,72 @@ def approx_distinct_opponents(results: DataFrame, relative_sd: float = 0.01) ->
     return sides.where(F.col("team").isNotNull()).groupBy("team").agg(
         F.approx_count_distinct("opponent", rsd=relative_sd).alias("opponents")
     )
+
+
+def comeback_wins(results: DataFrame, goals: DataFrame) -> DataFrame:
+    """Matches won by a side that was behind at some point, reconstructed from
+    the order of the goal rows.
+
+    Only matches whose goal rows can be trusted take part: both scores
+    readable, a winner, every goal row with a readable minute, and exactly as
+    many home and away goal rows as the final score says (no rows for a third
+    team). Goals of the same minute count together, so the score is followed
+    minute by minute. ``max_deficit`` is the largest lead the loser held and
+    ``deficit_minute`` the first minute at which it held it.
+
+    Goals are first reduced to one net change per match and minute; the running
+    score is a window per match, whose groups hold at most one row per minute.
+    """
+    side = (
+        F.when(F.col("team") == F.col("home_team"), F.lit(1))
+        .when(F.col("team") == F.col("away_team"), F.lit(-1))
+        .otherwise(F.lit(0))
+    )
+    g = goals.select(*MATCH_KEY, side.alias("side"), int_lenient("minute").alias("minute"))
+    checks = g.groupBy(*MATCH_KEY).agg(
+        F.count_if(F.col("side") == 1).alias("home_rows"),
+        F.count_if(F.col("side") == -1).alias("away_rows"),
+        F.count_if((F.col("side") == 0) | F.col("minute").isNull()).alias("unusable"),
+    )
+    per_minute = (
+        g.where(F.col("minute").isNotNull() & (F.col("side") != 0))
+        .groupBy(*MATCH_KEY, "minute")
+        .agg(F.sum("side").alias("net"))
+    )
+    running = per_minute.withColumn(
+        "diff",
+        F.sum("net").over(Window.partitionBy(*MATCH_KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    extremes = running.groupBy(*MATCH_KEY).agg(
+        F.min(F.struct("diff", "minute")).alias("low"),
+        F.min(F.struct((-F.col("diff")).alias("neg"), F.col("minute"))).alias("high"),
+    )
+    h, a = int_lenient("home_score"), int_lenient("away_score")
+    decided = (
+        results.where(h.isNotNull() & a.isNotNull() & (h != a))
+        .select(*MATCH_KEY, "tournament", h.alias("home_score"), a.alias("away_score"))
+        .distinct()
+    )
+    joined = (
+        decided.join(checks, on=MATCH_KEY)
+        .where(
+            (F.col("unusable") == 0)
+            & (F.col("home_rows") == F.col("home_score"))
+            & (F.col("away_rows") == F.col("away_score"))
+        )
+        .join(extremes, on=MATCH_KEY)
+    )
+    home_won = F.col("home_score") > F.col("away_score")
+    deficit = F.when(home_won, -F.col("low.diff")).otherwise(-F.col("high.neg"))
+    minute = F.when(home_won, F.col("low.minute")).otherwise(F.col("high.minute"))
+    return joined.select(
+        parse_date("date").alias("date"),
+        "home_team",
+        "away_team",
+        "tournament",
+        "home_score",
+        "away_score",
+        F.when(home_won, F.col("home_team")).otherwise(F.col("away_team")).alias("winner"),
+        deficit.cast("int").alias("max_deficit"),
+        minute.alias("deficit_minute"),
+    ).where(F.col("max_deficit") > 0)

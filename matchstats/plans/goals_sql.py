@@ -80,3 +80,37 @@ APPROX_TOP_SCORERS_SQL = f"""
 WITH p AS (SELECT scorer, team, count(*) AS goals FROM ({_PLAYERS}) GROUP BY scorer, team)
 SELECT scorer, team, CAST(goals AS BIGINT) AS goals FROM p WHERE goals >= 0.001 * (SELECT sum(goals) FROM p)
 """
+
+COMEBACK_WINS_SQL = f"""
+WITH g AS (
+    SELECT date, home_team, away_team, {int_('minute')} AS m,
+           CASE WHEN team = home_team THEN 1 WHEN team = away_team THEN -1 ELSE 0 END AS side
+    FROM goalscorers
+), checks AS (
+    SELECT date, home_team, away_team, count(*) FILTER (WHERE side = 1) AS hr,
+           count(*) FILTER (WHERE side = -1) AS ar, count(*) FILTER (WHERE side = 0 OR m IS NULL) AS bad
+    FROM g GROUP BY ALL
+), running AS (
+    SELECT date, home_team, away_team, m,
+           sum(sum(side)) OVER (PARTITION BY date, home_team, away_team ORDER BY m) AS diff
+    FROM g WHERE m IS NOT NULL AND side <> 0 GROUP BY date, home_team, away_team, m
+), ext AS (
+    SELECT date, home_team, away_team, min(diff) AS lo, max(diff) AS hi,
+           arg_min(m, diff * 1000 + m) AS lo_m, arg_min(m, -diff * 1000 + m) AS hi_m
+    FROM running GROUP BY ALL
+), r AS (
+    SELECT DISTINCT date, home_team, away_team, tournament,
+           {int_('home_score')} AS hs, {int_('away_score')} AS aws
+    FROM results
+    WHERE {int_('home_score')} IS NOT NULL AND {int_('away_score')} IS NOT NULL
+      AND {int_('home_score')} <> {int_('away_score')}
+)
+SELECT * FROM (
+    SELECT {date_('r.date')} AS date, r.home_team, r.away_team, r.tournament, r.hs AS home_score, r.aws AS away_score,
+           CASE WHEN r.hs > r.aws THEN r.home_team ELSE r.away_team END AS winner,
+           CAST(CASE WHEN r.hs > r.aws THEN -e.lo ELSE e.hi END AS INTEGER) AS max_deficit,
+           CASE WHEN r.hs > r.aws THEN e.lo_m ELSE e.hi_m END AS deficit_minute
+    FROM r JOIN checks c USING (date, home_team, away_team) JOIN ext e USING (date, home_team, away_team)
+    WHERE c.bad = 0 AND c.hr = r.hs AND c.ar = r.aws
+) WHERE max_deficit > 0
+"""

@@ -184,3 +184,28 @@ def test_empty_input_keeps_schemas(spark, tables):
         "Date", "HomeTeam", "AwayTeam", "Tournament", "LateGoals", "TotalGoals"]
     assert reports.clean_sheet_streaks(empty_r).count() == 0
     assert reports.confederation_top_scorers(empty_r, empty_g, entries).count() == 0
+
+
+def test_comeback_wins_follow_the_score_minute_by_minute(spark):
+    from matchstats.plans import goals as goal_plans
+
+    # Made-up matches: a 2-1 comeback, a same-minute pair of goals, a match whose
+    # goal rows do not add up, and a goal without a readable minute.
+    results = _matches(spark, [
+        ("2001-01-01", "A", "B", "2", "1", "Cup"),
+        ("2001-01-02", "C", "D", "1", "2", "Cup"),
+        ("2001-01-03", "E", "F", "2", "1", "Cup"),
+        ("2001-01-04", "G", "H", "2", "1", "Cup"),
+    ])
+    rows = [
+        ("2001-01-01", "A", "B", "B", "10"), ("2001-01-01", "A", "B", "A", "50"), ("2001-01-01", "A", "B", "A", "80"),
+        ("2001-01-02", "C", "D", "C", "30"), ("2001-01-02", "C", "D", "D", "30"), ("2001-01-02", "C", "D", "D", "88"),
+        ("2001-01-03", "E", "F", "F", "5"), ("2001-01-03", "E", "F", "E", "70"),
+        ("2001-01-04", "G", "H", "H", "5"), ("2001-01-04", "G", "H", "G", "45+2"), ("2001-01-04", "G", "H", "G", "90"),
+    ]
+    goals = spark.createDataFrame(
+        [r[:4] + ("x", r[4], "FALSE", "FALSE") for r in rows], ", ".join(f"{c} string" for c in GOALSCORERS_COLUMNS)
+    )
+    got = [(r["home_team"], r["winner"], r["max_deficit"], r["deficit_minute"])
+           for r in goal_plans.comeback_wins(results, goals).collect()]
+    assert got == [("A", "A", 1, 10)]
