@@ -101,3 +101,10 @@ def longest_clean_sheet_per_team(spark: SparkSession, data_dir: str) -> DataFram
 def clean_sheet_runs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run without conceding of every team, with dates and breaker."""
     return records.all_runs(read_results(spark, data_dir), "clean_sheet")
+
+
+def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of win, draw or loss from both teams' earlier form."""
+    from matchstats.plans import model
+
+    return model.match_outcome_model(read_results(spark, data_dir))

@@ -40,14 +40,21 @@ def number_rows(
     flag: str | None = None,
     seq_col: str = "seq",
     fails_col: str = "fails_before",
+    prefix_sums: dict[str, str] | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 in ``(date, *tie_break)`` order.
 
     With ``flag`` (a non-null boolean column), also adds ``fails_col``: how many
-    of the key's rows before this one have a false flag. Rows with a NULL date
-    must be removed beforehand. Rows equal in every order column get
-    consecutive numbers in an arbitrary order.
+    of the key's rows before this one have a false flag. ``prefix_sums`` maps
+    numeric columns to outputs holding their sum over all of the key's rows
+    before this one (0 for the first row). Rows with a NULL date must be
+    removed beforehand. Rows equal in every order column get consecutive
+    numbers in an arbitrary order.
     """
+    sums = dict(prefix_sums or {})
+    if flag is not None:
+        sums["_flag_fail"] = fails_col
+        df = df.withColumn("_flag_fail", (~F.col(flag)).cast("long"))
     order = _order(tie_break)
     in_day = Window.partitionBy(key, date_col).orderBy(*order)
     earlier_in_day = in_day.rowsBetween(_UNBOUNDED, -1)
@@ -56,31 +63,30 @@ def number_rows(
     # the per-day branch below reuses this pass's shuffle instead of scanning
     # and parsing the input a second time.
     cols = {"_pos_in_day": F.row_number().over(in_day), "_day_rows": F.count(F.lit(1)).over(whole_day)}
-    if flag is not None:
-        fails = (~F.col(flag)).cast("long")
-        cols["_fails_in_day"] = F.coalesce(F.sum(fails).over(earlier_in_day), F.lit(0))
-        cols["_day_fails"] = F.sum(fails).over(whole_day)
+    for i, value in enumerate(sums):
+        cols[f"_in_day_{i}"] = F.coalesce(F.sum(value).over(earlier_in_day), F.lit(0))
+        cols[f"_day_{i}"] = F.sum(value).over(whole_day)
     ranked = df.withColumns(cols)
 
-    day_cols = ["_day_rows"] + (["_day_fails"] if flag is not None else [])
+    day_cols = ["_day_rows"] + [f"_day_{i}" for i in range(len(sums))]
     days = ranked.where(F.col("_pos_in_day") == 1).select(key, date_col, *day_cols)
     before = Window.partitionBy(key).orderBy(date_col).rowsBetween(_UNBOUNDED, -1)
-    offsets = [F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_row_offset")]
-    if flag is not None:
-        offsets.append(F.coalesce(F.sum("_day_fails").over(before), F.lit(0)).alias("_fail_offset"))
+    offsets = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off{c}") for c in day_cols]
     days = days.select(key, date_col, *offsets)
 
     # One offset row per key and day: as many rows as the input has days, so it
     # grows with the data and is never broadcast. The ranked side is already
     # partitioned on (key, date); only the offsets move.
-    out = ranked.drop(*day_cols).join(days.hint("merge"), on=[key, date_col], how="inner").withColumn(
-        seq_col, (F.col("_row_offset") + F.col("_pos_in_day")).cast("long")
-    )
-    drop = ["_pos_in_day", "_row_offset"]
+    out = ranked.drop(*day_cols).join(days.hint("merge"), on=[key, date_col], how="inner")
+    results = {seq_col: (F.col("_off_day_rows") + F.col("_pos_in_day")).cast("long")}
+    for i, value in enumerate(sums):
+        results[sums[value]] = F.col(f"_off_day_{i}") + F.col(f"_in_day_{i}")
+    out = out.withColumns(results)
+    helpers = ["_pos_in_day", *[f"_off{c}" for c in day_cols], *[f"_in_day_{i}" for i in range(len(sums))]]
     if flag is not None:
-        out = out.withColumn(fails_col, (F.col("_fail_offset") + F.col("_fails_in_day")).cast("long"))
-        drop += ["_fails_in_day", "_fail_offset"]
-    return out.drop(*drop)
+        helpers.append("_flag_fail")
+        out = out.withColumn(fails_col, F.col(fails_col).cast("long"))
+    return out.drop(*helpers)
 
 
 def runs(
@@ -156,7 +162,22 @@ def rolling_sum(
 ) -> DataFrame:
     """Sum of ``value`` over each row and up to ``width - 1`` rows before it in the
     key's ``seq`` order (``seq`` numbered from 1 without gaps), with the number
-    of rows in that frame.
+    of rows in that frame. See :func:`rolling_sums`."""
+    return rolling_sums(df, key, seq_col, {value: sum_col}, width, count_col, block)
+
+
+def rolling_sums(
+    df: DataFrame,
+    key: str,
+    seq_col: str,
+    sums: dict[str, str],
+    width: int,
+    count_col: str,
+    block: int = 4096,
+) -> DataFrame:
+    """For each ``value -> output`` of ``sums``, the sum of ``value`` over each
+    row and up to ``width - 1`` rows before it in the key's ``seq`` order, plus
+    the number of rows in that frame as ``count_col``.
 
     Rows are cut into blocks of ``block`` consecutive positions per key. The
     last ``width - 1`` rows of each block are copied into the next block as
@@ -174,7 +195,7 @@ def rolling_sum(
     # block, position 1 (last rows of a block only) the copy used as context.
     both = df.select("*", F.posexplode(blocks).alias("_copy", "_block"))
     frame = Window.partitionBy(key, "_block").orderBy(seq_col).rowsBetween(-(width - 1), 0)
-    out = both.withColumn(sum_col, F.sum(value).over(frame)).withColumn(
-        count_col, F.count(F.lit(1)).over(frame)
-    )
+    cols = {out: F.sum(value).over(frame) for value, out in sums.items()}
+    cols[count_col] = F.count(F.lit(1)).over(frame)
+    out = both.withColumns(cols)
     return out.where(F.col("_copy") == 0).drop("_block", "_copy")

@@ -97,3 +97,15 @@ def test_rolling_sum_matches_brute_force(spark, timeline, block):
             window = seq[max(0, i - 4) : i + 1]
             expected[(key, i + 1)] = (sum(r[3] for r in window), len(window))
     assert {(r["team"], r["seq"]): (r["s"], r["c"]) for r in got} == expected
+
+
+def test_prefix_sums_match_brute_force(timeline):
+    rows, df = timeline
+    got = number_rows(df, "team", "date", ["opponent", "gf", "ok"], prefix_sums={"gf": "gf_before"}).collect()
+    expected = {}
+    for key, seq in _ordered(rows).items():
+        total = 0
+        for i, r in enumerate(seq):
+            expected[(key, i + 1)] = total
+            total += r[3]
+    assert {(r["team"], r["seq"]): r["gf_before"] for r in got} == expected
