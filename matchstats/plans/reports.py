@@ -306,38 +306,52 @@ def clean_sheet_leaders(
 def stage_counts(results: DataFrame, goals: DataFrame, wc_since: int = 1970, major_since: int = 1990) -> DataFrame:
     """Row counts at the eight fixed stages of the reports, as ``(stage, row_count)``.
 
-    Every count is a global aggregate (partial counts per task, one tiny final
-    merge), and the eight one-row results are appended into one table.
+    The four stages that only filter the results table are conditional counts
+    of one pass over it; the goal stages share one join; the team pool is one
+    distinct. Each part is a global aggregate (partial counts per task, one
+    tiny final merge), and the one-row parts are appended into one table.
     """
-    wc = world_cup_matches(results, wc_since)
-    wc_goals = world_cup_goals(results, goals, wc_since)
-    major = major_matches(results, major_since)
-    stages = [
-        ("results", results),
-        ("goalscorers", goals),
-        ("world_cup_matches", wc),
-        ("world_cup_goals", wc_goals),
-        ("world_cup_scoring_teams", wc_goals.select("team").distinct()),
-        ("major_matches", major),
-        ("team_pool", eligible_team_pool(results)),
-        ("team_match_rows", clean_sheet_timeline_all_dates(major)),
-    ]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(i).alias("_pos"), F.lit(name).alias("stage"), "row_count"
-        )
-        for i, (name, df) in enumerate(stages)
+    wc = tournament_matches("tournament", [WORLD_CUP]) & since("date", wc_since)
+    major = tournament_matches("tournament", MAJOR_TOURNAMENTS) & since("date", major_since)
+    per_results = results.agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(wc).alias("world_cup_matches"),
+        F.count_if(major).alias("major_matches"),
+        (F.count_if(major & F.col("home_team").isNotNull()) + F.count_if(major & F.col("away_team").isNotNull()))
+        .alias("team_match_rows"),
+    )
+    per_team = world_cup_goals(results, goals, wc_since).groupBy("team").agg(F.count(F.lit(1)).alias("n"))
+    per_goals = per_team.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("world_cup_goals"),
+        F.count(F.lit(1)).alias("world_cup_scoring_teams"),
+    )
+    goal_rows = goals.agg(F.count(F.lit(1)).alias("goalscorers"))
+    pool = eligible_team_pool(results).agg(F.count(F.lit(1)).alias("team_pool"))
+    stage_order = [
+        "results", "goalscorers", "world_cup_matches", "world_cup_goals", "world_cup_scoring_teams",
+        "major_matches", "team_pool", "team_match_rows",
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("_pos").select("stage", "row_count")
 
+    def rows(agg: DataFrame) -> DataFrame:
+        # One aggregate row turned into one row per stage it holds, so each
+        # source is scanned once however many stages it answers.
+        return agg.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(stage_order.index(c)).alias("_pos"),
+                            F.lit(c).alias("stage"),
+                            F.col(c).cast("long").alias("row_count"),
+                        )
+                        for c in agg.columns
+                    ]
+                )
+            )
+        )
 
-def clean_sheet_timeline_all_dates(matches: DataFrame) -> DataFrame:
-    """Two rows per match (raw sides), less rows whose team is NULL."""
-    sides = F.array(F.struct(F.col("home_team").alias("team")), F.struct(F.col("away_team").alias("team")))
-    return matches.select(F.inline(sides)).where(F.col("team").isNotNull())
+    out = rows(per_results).unionByName(rows(goal_rows)).unionByName(rows(per_goals)).unionByName(rows(pool))
+    return out.orderBy("_pos").select("stage", "row_count")
 
 
 def tournament_match_filter(
