@@ -108,3 +108,15 @@ def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchstats.plans import model
 
     return model.match_outcome_model(read_results(spark, data_dir))
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's rating before and after each match, with yearly rating periods."""
+    import hashlib
+    import os
+
+    from matchstats.plans import ratings
+    from matchstats.sources.files import work_path
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return ratings.elo_ratings(spark, read_results(spark, data_dir), work_path(spark, "ratings", "elo", tag))
