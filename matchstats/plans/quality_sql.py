@@ -153,3 +153,16 @@ FROM goalscorers WHERE {date_('date')} IS NOT NULL AND coalesce({strip('team')},
 RESULTS_CSV_ROUNDTRIP_SQL = f"SELECT {_RESULTS} FROM results"
 
 MATCH_LINES_INCREMENTAL_INGEST_SQL = MATCH_LINES_PARSE_SQL
+
+RESULTS_QUARANTINE_SQL = f"""
+SELECT {_RESULTS},
+       CASE WHEN {date_('date')} IS NULL THEN 'bad_date'
+            WHEN coalesce({strip('home_team')}, '') = '' OR coalesce({strip('away_team')}, '') = '' THEN 'bad_team'
+            ELSE 'bad_score' END AS reason
+FROM results WHERE NOT ({_VALID_RESULTS})
+"""
+
+GOALSCORERS_QUARANTINE_SQL = f"""
+SELECT {_GOALS}, CASE WHEN {date_('date')} IS NULL THEN 'bad_date' ELSE 'empty_team' END AS reason
+FROM goalscorers WHERE {date_('date')} IS NULL OR coalesce({strip('team')}, '') = ''
+"""

@@ -206,3 +206,10 @@ SELECT date, home_team, away_team,
        CAST(count(*) FILTER (WHERE NOT (team = home_team) AND NOT (team = away_team)) AS BIGINT) AS other_goals
 FROM goalscorers GROUP BY date, home_team, away_team
 """
+
+MATCH_REPORTS_RUN_SQL = f"""
+SELECT 'head_to_head' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({HEAD_TO_HEAD_SQL})
+UNION ALL SELECT 'late_goal_matches', count(*) FROM ({LATE_GOAL_MATCHES_SQL})
+UNION ALL SELECT 'confederation_top_scorers', count(*) FROM ({CONFEDERATION_TOP_SCORERS_SQL})
+UNION ALL SELECT 'clean_sheet_streaks', count(*) FROM ({CLEAN_SHEET_STREAKS_SQL})
+"""
