@@ -91,3 +91,16 @@ def test_distinct_opponent_estimates_are_within_bounds(spark, sf001, duck_sf001)
     errors = [abs(got[t] - exact[t]) / max(exact[t], 1) for t in exact]
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_scan_lines_gives_one_line_per_row_plus_headers(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from matchstats.jobs import operators
+    from matchstats.sources.tables import read_results
+
+    lines = operators.scan_lines(spark, sf001)
+    headers = lines.where(F.col("value").startswith("date,"))
+    files = lines.select("file_name").distinct().count()
+    assert headers.count() == files
+    assert lines.count() - files == read_results(spark, sf001).count()
