@@ -34,11 +34,14 @@ def work_root(spark: SparkSession) -> str:
 
     Every file a job writes on its own account (report folders, stream
     checkpoints, lineage cuts) goes below it, so it is visible to all executors
-    and survives the loss of any one of them.
+    and survives the loss of any one of them. The configured folder is used as
+    is, so a later application finds the stream progress of an earlier one;
+    only when the folder was set at run time (``setCheckpointDir``, which adds
+    a per-application subfolder) is that folder used.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
