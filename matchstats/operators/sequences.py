@@ -32,61 +32,100 @@ def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def number_rows(
+def number_blocks(
     df: DataFrame,
     key: str,
     date_col: str,
     tie_break: Sequence[Column | str],
     flag: str | None = None,
-    seq_col: str = "seq",
-    fails_col: str = "fails_before",
     prefix_sums: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Number each key's rows from 1 in ``(date, *tie_break)`` order.
-
-    With ``flag`` (a non-null boolean column), also adds ``fails_col``: how many
-    of the key's rows before this one have a false flag. ``prefix_sums`` maps
-    numeric columns to outputs holding their sum over all of the key's rows
-    before this one (0 for the first row). Rows with a NULL date must be
-    removed beforehand. Rows equal in every order column get consecutive
-    numbers in an arbitrary order.
+    """Identical rows collapsed into blocks and numbered in the key's order.
+
+    One row per distinct input row, with ``_copies`` (how many times it
+    occurs), ``_first_seq`` (the 1-based position of its first copy in the
+    key's ``(date, *tie_break)`` order), ``_fails_first`` (with ``flag``: false
+    flags before its first copy) and, for each ``prefix_sums`` entry, the sum
+    of that column over the key's rows before its first copy.
+
+    Copies are merged by an aggregation that combines map-side, so a group of
+    repeated rows, however large, reaches the windows as one row. Equal order
+    values are broken by the remaining columns, so identical rows are
+    contiguous.
     """
+    columns = df.columns
     sums = dict(prefix_sums or {})
+    blocks = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     if flag is not None:
-        sums["_flag_fail"] = fails_col
-        df = df.withColumn("_flag_fail", (~F.col(flag)).cast("long"))
-    order = _order(tie_break)
+        blocks = blocks.withColumn("_fail", (~F.col(flag)).cast("long"))
+        sums["_fail"] = "_fails_first"
+    named = {c for c in tie_break if isinstance(c, str)}
+    rest = [c for c in columns if c not in (key, date_col) and c not in named]
+    order = [*_order(tie_break), *[F.col(c) for c in rest]]
     in_day = Window.partitionBy(key, date_col).orderBy(*order)
     earlier_in_day = in_day.rowsBetween(_UNBOUNDED, -1)
     whole_day = Window.partitionBy(key, date_col)
+    weighted = {"_rows": F.col("_copies"), **{f"_v{i}": F.col("_copies") * F.col(v) for i, v in enumerate(sums)}}
     # Day totals come from the same window pass as the in-day positions, so
-    # the per-day branch below reuses this pass's shuffle instead of scanning
-    # and parsing the input a second time.
-    cols = {"_pos_in_day": F.row_number().over(in_day), "_day_rows": F.count(F.lit(1)).over(whole_day)}
-    for i, value in enumerate(sums):
-        cols[f"_in_day_{i}"] = F.coalesce(F.sum(value).over(earlier_in_day), F.lit(0))
-        cols[f"_day_{i}"] = F.sum(value).over(whole_day)
-    ranked = df.withColumns(cols)
-
-    day_cols = ["_day_rows"] + [f"_day_{i}" for i in range(len(sums))]
-    days = ranked.where(F.col("_pos_in_day") == 1).select(key, date_col, *day_cols)
+    # the per-day branch below reuses this pass's shuffle.
+    cols = {"_block_in_day": F.row_number().over(in_day)}
+    for name, value in weighted.items():
+        cols[f"_in_day{name}"] = F.coalesce(F.sum(value).over(earlier_in_day), F.lit(0))
+        cols[f"_day{name}"] = F.sum(value).over(whole_day)
+    ranked = blocks.withColumns(cols)
+
+    day_cols = [f"_day{name}" for name in weighted]
+    days = ranked.where(F.col("_block_in_day") == 1).select(key, date_col, *day_cols)
     before = Window.partitionBy(key).orderBy(date_col).rowsBetween(_UNBOUNDED, -1)
-    offsets = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off{c}") for c in day_cols]
-    days = days.select(key, date_col, *offsets)
+    days = days.select(key, date_col, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off{c}") for c in day_cols])
 
     # One offset row per key and day: as many rows as the input has days, so it
     # grows with the data and is never broadcast. The ranked side is already
     # partitioned on (key, date); only the offsets move.
     out = ranked.drop(*day_cols).join(days.hint("merge"), on=[key, date_col], how="inner")
-    results = {seq_col: (F.col("_off_day_rows") + F.col("_pos_in_day")).cast("long")}
+    results = {"_first_seq": (F.col("_off_day_rows") + F.col("_in_day_rows") + 1).cast("long")}
     for i, value in enumerate(sums):
-        results[sums[value]] = F.col(f"_off_day_{i}") + F.col(f"_in_day_{i}")
-    out = out.withColumns(results)
-    helpers = ["_pos_in_day", *[f"_off{c}" for c in day_cols], *[f"_in_day_{i}" for i in range(len(sums))]]
+        results[sums[value]] = F.col(f"_off_day_v{i}") + F.col(f"_in_day_v{i}")
+    helpers = ["_block_in_day", *[f"_off{c}" for c in day_cols], *[f"_in_day{name}" for name in weighted]]
+    return out.withColumns(results).drop(*helpers)
+
+
+def number_rows(
+    df: DataFrame,
+    key: str,
+    date_col: str,
+    tie_break: Sequence[Column | str],
+    flag: str | None = None,
+    seq_col: str = "seq",
+    fails_col: str = "fails_before",
+    prefix_sums: dict[str, str] | None = None,
+) -> DataFrame:
+    """Number each key's rows from 1 in ``(date, *tie_break)`` order.
+
+    With ``flag`` (a non-null boolean column), also adds ``fails_col``: how many
+    of the key's rows before this one have a false flag. ``prefix_sums`` maps
+    numeric columns to outputs holding their sum over all of the key's rows
+    before this one (0 for the first row). Rows with a NULL date must be
+    removed beforehand. Rows equal in every order column get consecutive
+    numbers.
+
+    The numbering runs on blocks of identical rows (:func:`number_blocks`);
+    each block is then expanded back into its copies, copy ``i`` taking
+    position ``first + i``.
+    """
+    sums = dict(prefix_sums or {})
+    firsts = {v: f"_first_{i}" for i, v in enumerate(sums)}
+    blocks = number_blocks(df, key, date_col, tie_break, flag=flag, prefix_sums=firsts)
+    rows = blocks.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    cols = {seq_col: F.col("_first_seq") + F.col("_i")}
+    if flag is not None:
+        cols[fails_col] = F.col("_fails_first") + F.col("_i") * F.col("_fail")
+    for value, out in sums.items():
+        cols[out] = F.col(firsts[value]) + F.col("_i") * F.col(value)
+    helpers = ["_copies", "_first_seq", "_i", *firsts.values()]
     if flag is not None:
-        helpers.append("_flag_fail")
-        out = out.withColumn(fails_col, F.col(fails_col).cast("long"))
-    return out.drop(*helpers)
+        helpers += ["_fail", "_fails_first"]
+    return rows.withColumns(cols).drop(*helpers)
 
 
 def runs(
@@ -107,20 +146,25 @@ def runs(
 
     A row's segment is the number of failing rows before it, so a segment is a
     run followed by the single row that ended it; one ``groupBy(key, segment)``
-    then yields all run attributes at once.
+    then yields all run attributes at once. It works on blocks of identical
+    rows: a succeeding block adds all its copies to one run, and a failing
+    block ends the run before it with its first copy (its other copies end
+    empty runs).
     """
-    flagged = df.withColumn("_ok", succeeds)
-    numbered = number_rows(flagged, key, date_col, tie_break, flag="_ok", fails_col="_segment")
+    flagged = df.select(key, date_col, *[c for c in tie_break if isinstance(c, str) and c not in (key, date_col)],
+                        breaker_col, succeeds.alias("_ok"))
+    flagged = flagged.select(*dict.fromkeys(flagged.columns))
+    blocks = number_blocks(flagged, key, date_col, tie_break, flag="_ok")
     ok = F.col("_ok")
-    grouped = numbered.groupBy(key, "_segment").agg(
-        F.sum(ok.cast("long")).alias("length"),
-        F.min(F.when(ok, F.col("seq"))).alias("start_seq"),
+    grouped = blocks.groupBy(key, F.col("_fails_first").alias("_segment")).agg(
+        F.sum(F.when(ok, F.col("_copies")).otherwise(F.lit(0))).alias("length"),
+        F.min(F.when(ok, F.col("_first_seq"))).alias("start_seq"),
         F.min(F.when(ok, F.col(date_col))).alias("start_date"),
         F.max(F.when(ok, F.col(date_col))).alias("end_date"),
         F.max(F.when(~ok, F.col(breaker_col))).alias("broken_by"),
     )
     return grouped.where(F.col("length") > 0).select(
-        key, "start_seq", "length", "start_date", "end_date", "broken_by"
+        key, "start_seq", F.col("length").cast("long").alias("length"), "start_date", "end_date", "broken_by"
     )
 
 

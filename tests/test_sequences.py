@@ -109,3 +109,26 @@ def test_prefix_sums_match_brute_force(timeline):
             expected[(key, i + 1)] = total
             total += r[3]
     assert {(r["team"], r["seq"]): r["gf_before"] for r in got} == expected
+
+
+def test_a_hot_group_of_copies_is_numbered_and_run_correctly(spark):
+    # Made-up timeline: one row repeated 1500 times (a third of the rows),
+    # other rows around it on the same day and on other days.
+    base = datetime.date(2001, 1, 1)
+    rows = [("hot", base, "o1", 1, True)] * 1500
+    rng = random.Random(7)
+    for _ in range(3000):
+        rows.append(("hot", base + datetime.timedelta(days=rng.randrange(3)), f"o{rng.randrange(3)}",
+                     rng.randrange(2), rng.random() < 0.6))
+    df = spark.createDataFrame(rows, "team string, date date, opponent string, gf int, ok boolean")
+    numbered = number_rows(df, "team", "date", ["opponent", "gf", "ok"], flag="ok", fails_col="fails").collect()
+    seq = _ordered(rows)["hot"]
+    assert sorted(r["seq"] for r in numbered) == list(range(1, len(rows) + 1))
+    expected = {}
+    fails = 0
+    for i, r in enumerate(seq):
+        expected[i + 1] = (r[1], r[2], r[3], r[4], fails)
+        fails += 0 if r[4] else 1
+    assert {r["seq"]: (r["date"], r["opponent"], r["gf"], r["ok"], r["fails"]) for r in numbered} == expected
+    got = runs(df, "team", "date", ["opponent", "gf", "ok"], succeeds=F.col("ok")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(_brute_runs(rows))
