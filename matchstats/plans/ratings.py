@@ -83,19 +83,25 @@ def elo_ratings(
     for this, following in zip(periods, periods[1:]):
         year = matches.where(F.col("period") == this)
         changes = _changes(year, start, k, home_advantage, initial)
-        per_team = changes.select(
+        # Start-of-year ratings and this year's changes, summed per team in one
+        # aggregation; a team seen for the first time starts from ``initial``.
+        moves = changes.select(
             F.inline(
                 F.array(
-                    F.struct(F.col("home_team").alias("team"), F.col("home_change").alias("change")),
-                    F.struct(F.col("away_team").alias("team"), (-F.col("home_change")).alias("change")),
+                    F.struct(F.col("home_team").alias("team"), F.col("home_change").alias("value"),
+                             F.lit(False).alias("is_start")),
+                    F.struct(F.col("away_team").alias("team"), (-F.col("home_change")).alias("value"),
+                             F.lit(False).alias("is_start")),
                 )
             )
-        ).groupBy("team").agg(F.sum("change").alias("change"))
-        following_start = start.join(per_team, "team", "full").select(
-            F.lit(following).alias("period"),
-            "team",
-            (F.coalesce(F.col("rating"), F.lit(initial)) + F.coalesce(F.col("change"), F.lit(0.0))).alias("rating"),
         )
+        held = start.select("team", F.col("rating").alias("value"), F.lit(True).alias("is_start"))
+        following_start = moves.unionByName(held).groupBy("team").agg(
+            (
+                F.sum("value")
+                + F.when(F.max(F.col("is_start").cast("int")) == 1, F.lit(0.0)).otherwise(F.lit(initial))
+            ).alias("rating")
+        ).withColumn("period", F.lit(following))
         path = f"{history_dir}/period={following}"
         following_start.drop("period").write.mode("overwrite").parquet(path)
         start = spark.read.parquet(path).withColumn("period", F.lit(following))
