@@ -58,6 +58,38 @@ def _changes(matches: DataFrame, start: DataFrame, k: float, home_advantage: flo
     return rated.withColumn("home_change", F.lit(k) * (score - expected))
 
 
+def _next_start(
+    matches: DataFrame, start: DataFrame, this: int, following: int, k: float, home_advantage: float, initial: float
+) -> DataFrame:
+    """Ratings at the start of ``following`` from those at the start of ``this``
+    and the changes of this period's matches, in one aggregation: held ratings
+    and changes summed per team, a team seen for the first time starting from
+    ``initial``."""
+    changes = _changes(matches.where(F.col("period") == this), start, k, home_advantage, initial)
+    moves = changes.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("home_team").alias("team"), F.col("home_change").alias("value"),
+                         F.lit(False).alias("is_start")),
+                F.struct(F.col("away_team").alias("team"), (-F.col("home_change")).alias("value"),
+                         F.lit(False).alias("is_start")),
+            )
+        )
+    )
+    held = start.select("team", F.col("rating").alias("value"), F.lit(True).alias("is_start"))
+    return (
+        moves.unionByName(held)
+        .groupBy("team")
+        .agg(
+            (
+                F.sum("value")
+                + F.when(F.max(F.col("is_start").cast("int")) == 1, F.lit(0.0)).otherwise(F.lit(initial))
+            ).alias("rating")
+        )
+        .select(F.lit(following).alias("period"), "team", "rating")
+    )
+
+
 def elo_ratings(
     spark: SparkSession,
     results: DataFrame,
@@ -81,29 +113,13 @@ def elo_ratings(
 
     start = spark.createDataFrame([], "period int, team string, rating double")
     for this, following in zip(periods, periods[1:]):
-        year = matches.where(F.col("period") == this)
-        changes = _changes(year, start, k, home_advantage, initial)
-        # Start-of-year ratings and this year's changes, summed per team in one
-        # aggregation; a team seen for the first time starts from ``initial``.
-        moves = changes.select(
-            F.inline(
-                F.array(
-                    F.struct(F.col("home_team").alias("team"), F.col("home_change").alias("value"),
-                             F.lit(False).alias("is_start")),
-                    F.struct(F.col("away_team").alias("team"), (-F.col("home_change")).alias("value"),
-                             F.lit(False).alias("is_start")),
-                )
-            )
-        )
-        held = start.select("team", F.col("rating").alias("value"), F.lit(True).alias("is_start"))
-        following_start = moves.unionByName(held).groupBy("team").agg(
-            (
-                F.sum("value")
-                + F.when(F.max(F.col("is_start").cast("int")) == 1, F.lit(0.0)).otherwise(F.lit(initial))
-            ).alias("rating")
-        ).withColumn("period", F.lit(following))
+        # Each year's ratings are written before the next year reads them: the
+        # next year joins them twice (home and away side), so planning years
+        # lazily on top of each other would double the plan with every year.
         path = f"{history_dir}/period={following}"
-        following_start.drop("period").write.mode("overwrite").parquet(path)
+        _next_start(matches, start, this, following, k, home_advantage, initial).drop("period").write.mode(
+            "overwrite"
+        ).parquet(path)
         start = spark.read.parquet(path).withColumn("period", F.lit(following))
 
     history = (
