@@ -89,7 +89,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible_team_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean-sheet team list as the original job builds it."""
+    """The clean-sheet team pool: home sides of World Cup / Euro matches plus all away sides."""
     return reports.eligible_team_pool(read_results(spark, data_dir))
 
 

@@ -223,9 +223,10 @@ def eligible_team_pool(results: DataFrame, tournaments: Sequence[str] = MAJOR_TO
     """Distinct non-null raw names: home sides of the given tournaments' matches
     (any year) together with away sides of all matches.
 
-    This is the team list of the original clean-sheet job, kept as an audit
-    table. Its away half is not filtered by tournament, so it admits every team
-    that ever played away; the clean-sheet reports do not depend on it."""
+    This is the team list the clean-sheet job was first built with, kept as an
+    audit table. Its away half is not filtered by tournament, so it admits
+    every team that ever played away; the clean-sheet reports do not depend
+    on it."""
     homes = results.where(tournament_matches("tournament", tournaments)).select(F.col("home_team").alias("team"))
     aways = results.select(F.col("away_team").alias("team"))
     return homes.unionByName(aways).where(F.col("team").isNotNull()).distinct()
