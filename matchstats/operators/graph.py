@@ -115,7 +115,26 @@ def pagerank(
 
 
 def rank_by_score(scores: DataFrame, node_col: str = "node") -> DataFrame:
-    """Adds ``rank`` (1 = highest score, ties by node name). One row per node,
-    so the single ordered window covers the node set, not the matches."""
-    order = Window.orderBy(F.desc("score"), F.asc(node_col))
-    return scores.withColumn("rank", F.row_number().over(order))
+    """Adds ``rank`` (1 = highest score, ties by node name), computed as a
+    distributed global numbering (:func:`global_rank`)."""
+    return global_rank(scores, [F.desc("score"), F.asc(node_col)], "rank")
+
+
+def global_rank(df: DataFrame, order: list, out: str, partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: each row's 1-based position in the global ``order``.
+
+    The rows are range-partitioned on the order and sorted within each
+    partition, then checkpointed so every row keeps its partition. Rows are
+    numbered inside their partition, and each partition's offset is a running
+    sum over one count per partition (a table with as many rows as there are
+    partitions). No task ever holds more than its own range.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = _cut(ranged.withColumn("_part", F.spark_partition_id()))
+    local = placed.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(out, (F.col("_offset") + F.col("_pos")).cast("int")).drop("_part", "_pos", "_offset")

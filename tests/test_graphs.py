@@ -49,3 +49,16 @@ def test_team_strength_rank_matches_power_iteration(spark, request):
     assert all(
         (a["score"], b["team"]) >= (b["score"], a["team"]) for a, b in zip(ranks, ranks[1:])
     )
+
+
+def test_global_rank_numbers_rows_in_order_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from matchstats.operators.graph import global_rank
+
+    # Made-up scores with ties, spread over several range partitions.
+    rows = [(f"t{i:04d}", float(i % 37)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "node string, score double")
+    got = {r["node"]: r["rank"] for r in global_rank(df, [F.desc("score"), F.asc("node")], "rank", 7).collect()}
+    expected = {node: i + 1 for i, (node, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == expected
