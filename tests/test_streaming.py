@@ -103,3 +103,23 @@ def test_raw_feed_files_ingest_once_in_arrival_order(spark, odd, work):
 def test_upsert_is_repeatable(spark, odd):
     merged = quality_plans.results_upsert(read_results(spark, odd), read_match_lines(spark, odd))
     assert_same_rows(rows_of(merged), rows_of(merged))
+
+
+def test_live_match_goals_stream_resumes_exactly(spark, odd, work):
+    import duckdb
+
+    root, landing = work
+    src = os.path.join(odd, "goalscorers.parquet")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    _land(src, landing, 5, 0, 2)
+    jobs.live_match_goals_stream(spark, landing, out, ckpt)
+    _land(src, landing, 5, 2, 5)
+    got = rows_of(jobs.live_match_goals_stream(spark, landing, out, ckpt))
+    expected = duckdb.sql(
+        f"""SELECT date, home_team, away_team,
+                   count(*) FILTER (WHERE team = home_team),
+                   count(*) FILTER (WHERE team <> home_team AND team = away_team),
+                   count(*) FILTER (WHERE team <> home_team AND team <> away_team)
+            FROM read_parquet('{src}') GROUP BY ALL"""
+    ).fetchall()
+    assert_same_rows(got, [tuple(r) for r in expected])
