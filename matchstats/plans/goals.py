@@ -186,15 +186,23 @@ def comeback_wins(results: DataFrame, goals: DataFrame) -> DataFrame:
         .otherwise(F.lit(0))
     )
     g = goals.select(*MATCH_KEY, side.alias("side"), int_lenient("minute").alias("minute"))
-    checks = g.groupBy(*MATCH_KEY).agg(
-        F.count_if(F.col("side") == 1).alias("home_rows"),
-        F.count_if(F.col("side") == -1).alias("away_rows"),
-        F.count_if((F.col("side") == 0) | F.col("minute").isNull()).alias("unusable"),
-    )
-    per_minute = (
-        g.where(F.col("minute").isNotNull() & (F.col("side") != 0))
-        .groupBy(*MATCH_KEY, "minute")
-        .agg(F.sum("side").alias("net"))
+    # One pass over the goals: counts per match and minute (unreadable minutes
+    # form their own group), from which both the per-match checks and the
+    # minute-by-minute score are derived.
+    minutes = g.groupBy(*MATCH_KEY, "minute").agg(
+        F.count_if(F.col("side") == 1).alias("h"),
+        F.count_if(F.col("side") == -1).alias("a"),
+        F.count_if(F.col("side") == 0).alias("o"),
+    )
+    checks = minutes.groupBy(*MATCH_KEY).agg(
+        F.sum("h").alias("home_rows"),
+        F.sum("a").alias("away_rows"),
+        F.sum(F.col("o") + F.when(F.col("minute").isNull(), F.col("h") + F.col("a")).otherwise(F.lit(0))).alias(
+            "unusable"
+        ),
+    )
+    per_minute = minutes.where(F.col("minute").isNotNull() & ((F.col("h") + F.col("a")) > 0)).select(
+        *MATCH_KEY, "minute", (F.col("h") - F.col("a")).alias("net")
     )
     running = per_minute.withColumn(
         "diff",

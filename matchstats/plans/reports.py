@@ -227,9 +227,9 @@ def eligible_team_pool(results: DataFrame, tournaments: Sequence[str] = MAJOR_TO
     audit table. Its away half is not filtered by tournament, so it admits
     every team that ever played away; the clean-sheet reports do not depend
     on it."""
-    homes = results.where(tournament_matches("tournament", tournaments)).select(F.col("home_team").alias("team"))
-    aways = results.select(F.col("away_team").alias("team"))
-    return homes.unionByName(aways).where(F.col("team").isNotNull()).distinct()
+    home = F.when(tournament_matches("tournament", tournaments), F.col("home_team"))
+    sides = results.select(F.explode(F.array(home, F.col("away_team"))).alias("team"))
+    return sides.where(F.col("team").isNotNull()).distinct()
 
 
 def clean_sheet_timeline(results: DataFrame) -> DataFrame:
