@@ -40,34 +40,25 @@ def _played(results: DataFrame) -> DataFrame:
     return played.withColumn("period", F.year("date")).withColumn("match_id", F.monotonically_increasing_id())
 
 
-def _changes(matches: DataFrame, start: DataFrame, k: float, home_advantage: float, initial: float) -> DataFrame:
-    """Per match: the home side's rating change, from the start-of-period
-    ratings ``start`` (``period, team, rating``; missing teams at ``initial``)."""
-    home_r = start.select("period", F.col("team").alias("home_team"), F.col("rating").alias("rh"))
-    away_r = start.select("period", F.col("team").alias("away_team"), F.col("rating").alias("ra"))
-    rated = matches.join(home_r, ["period", "home_team"], "left").join(away_r, ["period", "away_team"], "left")
-    rh = F.coalesce(F.col("rh"), F.lit(initial))
-    ra = F.coalesce(F.col("ra"), F.lit(initial))
-    edge = F.when(F.col("neutral"), F.lit(0.0)).otherwise(F.lit(home_advantage))
-    expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (ra - rh - edge) / F.lit(400.0)))
-    score = (
-        F.when(F.col("home_score") > F.col("away_score"), 1.0)
-        .when(F.col("home_score") == F.col("away_score"), 0.5)
-        .otherwise(0.0)
-    )
-    return rated.withColumn("home_change", F.lit(k) * (score - expected))
-
-
-def _next_start(
-    matches: DataFrame, start: DataFrame, this: int, following: int, k: float, home_advantage: float, initial: float
-) -> DataFrame:
-    """Ratings at the start of ``following`` from those at the start of ``this``
-    and the changes of this period's matches, in one aggregation: held ratings
-    and changes summed per team, a team seen for the first time starting from
-    ``initial``."""
-    changes = _changes(matches.where(F.col("period") == this), start, k, home_advantage, initial)
-    moves = changes.select(
-        F.inline(
+class _Step:
+    """The column expressions of one rating period, built once and reused for
+    every period (a Column is an unresolved expression, valid in any plan)."""
+
+    def __init__(self, k: float, home_advantage: float, initial: float) -> None:
+        self.initial = initial
+        rh = F.coalesce(F.col("rh"), F.lit(initial))
+        ra = F.coalesce(F.col("ra"), F.lit(initial))
+        edge = F.when(F.col("neutral"), F.lit(0.0)).otherwise(F.lit(home_advantage))
+        expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (ra - rh - edge) / F.lit(400.0)))
+        score = (
+            F.when(F.col("home_score") > F.col("away_score"), 1.0)
+            .when(F.col("home_score") == F.col("away_score"), 0.5)
+            .otherwise(0.0)
+        )
+        self.change = (F.lit(k) * (score - expected)).alias("home_change")
+        self.home_rating = [F.col("period"), F.col("team").alias("home_team"), F.col("rating").alias("rh")]
+        self.away_rating = [F.col("period"), F.col("team").alias("away_team"), F.col("rating").alias("ra")]
+        self.moves = F.inline(
             F.array(
                 F.struct(F.col("home_team").alias("team"), F.col("home_change").alias("value"),
                          F.lit(False).alias("is_start")),
@@ -75,19 +66,25 @@ def _next_start(
                          F.lit(False).alias("is_start")),
             )
         )
-    )
-    held = start.select("team", F.col("rating").alias("value"), F.lit(True).alias("is_start"))
-    return (
-        moves.unionByName(held)
-        .groupBy("team")
-        .agg(
-            (
-                F.sum("value")
-                + F.when(F.max(F.col("is_start").cast("int")) == 1, F.lit(0.0)).otherwise(F.lit(initial))
-            ).alias("rating")
+        self.held = [F.col("team"), F.col("rating").alias("value"), F.lit(True).alias("is_start")]
+        self.rating = (
+            F.sum("value") + F.when(F.max(F.col("is_start").cast("int")) == 1, F.lit(0.0)).otherwise(F.lit(initial))
+        ).alias("rating")
+        self.period = F.col("period")
+
+    def changes(self, matches: DataFrame, start: DataFrame) -> DataFrame:
+        """Per match: the home side's rating change, from the start-of-period
+        ratings ``start`` (``period, team, rating``; missing teams at ``initial``)."""
+        rated = matches.join(start.select(*self.home_rating), ["period", "home_team"], "left").join(
+            start.select(*self.away_rating), ["period", "away_team"], "left"
         )
-        .select(F.lit(following).alias("period"), "team", "rating")
-    )
+        return rated.select("*", self.change)
+
+    def next_start(self, matches: DataFrame, start: DataFrame, this: int) -> DataFrame:
+        """Ratings after period ``this``: held ratings and the period's changes
+        summed per team in one aggregation, a new team starting from ``initial``."""
+        moves = self.changes(matches.where(self.period == this), start).select(self.moves)
+        return moves.unionByName(start.select(*self.held)).groupBy("team").agg(self.rating)
 
 
 def elo_ratings(
@@ -111,15 +108,14 @@ def elo_ratings(
     matches = spark.read.parquet(matches_dir)
     periods = [r[0] for r in matches.select("period").distinct().orderBy("period").collect()]
 
+    step = _Step(k, home_advantage, initial)
     start = spark.createDataFrame([], "period int, team string, rating double")
     for this, following in zip(periods, periods[1:]):
         # Each year's ratings are written before the next year reads them: the
         # next year joins them twice (home and away side), so planning years
         # lazily on top of each other would double the plan with every year.
         path = f"{history_dir}/period={following}"
-        _next_start(matches, start, this, following, k, home_advantage, initial).drop("period").write.mode(
-            "overwrite"
-        ).parquet(path)
+        step.next_start(matches, start, this).write.mode("overwrite").parquet(path)
         start = spark.read.parquet(path).withColumn("period", F.lit(following))
 
     history = (
@@ -127,7 +123,7 @@ def elo_ratings(
         if len(periods) > 1
         else spark.createDataFrame([], "team string, rating double, period int")
     )
-    changes = _changes(matches, history, k, home_advantage, initial)
+    changes = step.changes(matches, history)
     home = F.struct(
         F.col("home_team").alias("team"), F.col("away_team").alias("opponent"), F.col("home_change").alias("change")
     )
