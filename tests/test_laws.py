@@ -104,3 +104,16 @@ def test_scan_lines_gives_one_line_per_row_plus_headers(spark, sf001):
     files = lines.select("file_name").distinct().count()
     assert headers.count() == files
     assert lines.count() - files == read_results(spark, sf001).count()
+
+
+def test_command_line_runs_a_job_by_name(spark, sf001):
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from matchstats.__main__ import find_job, main
+
+    assert find_job("clean_sheet_streaks").__name__ == "clean_sheet_streaks"
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-", dir="/tmp"), "streaks")
+    main(["clean_sheet_streaks", sf001, out])
+    assert pq.read_table(out).num_rows == 15
