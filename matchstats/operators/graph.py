@@ -91,17 +91,17 @@ def pagerank(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
     )
     base = (1.0 - damping) / n
+    # Expressions of one iteration, built once: joins use column names, so the
+    # same expressions serve every iteration's plan.
+    inflow = F.sum(F.col("p") * F.col("score")).alias("inflow")
+    updated = (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
+    as_source = [F.col("node").alias("src"), F.col("score")]
+    as_node = [F.col("dst").alias("node"), F.col("inflow")]
     x = _cut(nodes.withColumn("score", F.lit(base)))
     last = x
     for i in range(1, max_iterations + 1):
-        flow = (
-            transitions.join(x, transitions.src == x.node)
-            .groupBy("dst")
-            .agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
-        )
-        x = nodes.join(flow, nodes.node == flow.dst, "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
-        )
+        flow = transitions.join(x.select(*as_source), "src").groupBy("dst").agg(inflow).select(*as_node)
+        x = nodes.join(flow, "node", "left").select("node", updated)
         if i % check_every == 0:
             x = _cut(x)
             diff = F.sum(F.abs(F.col("a.score") - F.col("b.score")))
