@@ -101,8 +101,13 @@ def test_raw_feed_files_ingest_once_in_arrival_order(spark, odd, work):
 
 
 def test_upsert_is_repeatable(spark, odd):
+    from matchstats.jobs import quality as quality_jobs
+
+    first = rows_of(quality_jobs.results_upsert(spark, odd))
+    second = rows_of(quality_jobs.results_upsert(spark, odd))
+    assert_same_rows(second, first)
     merged = quality_plans.results_upsert(read_results(spark, odd), read_match_lines(spark, odd))
-    assert_same_rows(rows_of(merged), rows_of(merged))
+    assert_same_rows(rows_of(merged), first)
 
 
 def test_live_match_goals_stream_resumes_exactly(spark, odd, work):
