@@ -18,45 +18,56 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """``(node, component)``: each node labelled with the smallest node name of
-    its connected component (code-point order), by min-label propagation.
-
-    ``nodes`` has a column ``node``; ``edges`` has ``src, dst`` and must list
-    both directions of every undirected edge. Converges in at most the graph
-    diameter plus one iteration.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component)``: each node labelled with the smallest node of its
+    connected component.
+
+    ``nodes`` has a column ``node``; ``edges`` has ``src, dst`` in any direction,
+    repeats and self-loops allowed. The edge list is read once. It is then
+    contracted by alternating stars: first every node hands its larger
+    neighbours to the smallest node it knows, then every node hands its smaller
+    ones over. The number of rounds grows with the logarithm of the component
+    size, however long the chains are, and the loop ends only when a round
+    changes nothing, so every component is complete.
     """
-    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_iterations):
-        offered = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        merged = _cut(merged)
-        changed = merged.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        labels = merged
-        if changed.isEmpty():
+    hi, lo = F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    links = _cut(edges.where(F.col("src") != F.col("dst")).select(hi, lo).distinct())
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first()
+        if state == seen or state[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
-
-
-def bfs_hops(nodes: DataFrame, edges: DataFrame, source: str, max_iterations: int = 1000) -> DataFrame:
+        seen = state
+        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        centre = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+        large = both.join(centre, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        large = large.distinct()
+        centre = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = large.join(centre, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        links = _cut(small.unionByName(centre.withColumnRenamed("m", "lo")).distinct())
+    label = links.select(F.col("hi").alias("node"), F.col("lo").alias("label"))
+    found = nodes.select("node").distinct().join(label, "node", "left")
+    return found.select("node", F.coalesce("label", "node").alias("component"))
+
+
+def bfs_hops(nodes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """``(node, hops)``: fewest edges from ``source`` to every reachable node
-    (the source itself at 0), by frontier expansion. Unreachable nodes are
-    absent; a source that is not a node gives no rows."""
+    (the source itself at 0), by frontier expansion until no new node is found.
+    The edge list is read once. Unreachable nodes are absent; a source that is
+    not a node gives no rows."""
+    edges = _cut(edges.select("src", "dst").distinct())
     reached = _cut(nodes.where(F.col("node") == source).select("node", F.lit(0).alias("hops")).distinct())
-    frontier = reached
-    for step in range(1, max_iterations + 1):
-        nxt = (
+    frontier, step = reached, 0
+    while not frontier.isEmpty():
+        step += 1
+        frontier = _cut(
             edges.join(frontier, edges.src == frontier.node)
             .select(F.col("dst").alias("node"))
             .distinct()
             .join(reached, "node", "left_anti")
             .select("node", F.lit(step).alias("hops"))
         )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        reached = _cut(reached.unionByName(nxt))
-        frontier = nxt
+        reached = _cut(reached.unionByName(frontier))
     return reached
 
 
@@ -109,7 +120,8 @@ def pagerank(
             last = x
             if delta is not None and delta < tolerance * base * n:
                 break
-    x = _cut(x)
+    else:
+        raise RuntimeError(f"the scores still changed after {max_iterations} iterations; raise max_iterations")
     total = x.agg(F.sum("score")).first()[0]
     return x.select("node", (F.col("score") / F.lit(total)).alias("score"))
 
