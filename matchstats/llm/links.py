@@ -8,11 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchstats.llm.common import keep
+from matchstats.llm.common import keep, small
 from matchstats.operators.graph import connected_components
 
 # Hub rounds before the remaining pairs are compared one by one.
 HUB_ROUNDS = 8
+# The remaining pairs are few when there are no more than this many for each node.
+PAIRS_PER_NODE = 25
 
 
 def bands_for(threshold: float, rows: int, recall: float) -> int:
@@ -37,9 +39,9 @@ def group_candidates(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame
     buckets = keep(buckets.join(shared.select("bucket"), "bucket", "left_semi").distinct(), "buckets")
     nodes = keep(buckets.select("node").distinct(), "nodes")
     total = nodes.count()
-    groups, links, tried = nodes.withColumn("component", F.col("node")), None, None
+    groups, tried = nodes.withColumn("component", F.col("node")), None
     for turn in range(HUB_ROUNDS + 1):
-        labelled = buckets.join(groups, "node")
+        labelled = buckets.join(small(groups, total), "node")
         sizes = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         open_ = sizes.groupBy("bucket").agg(
             F.sum("n").cast("double").alias("all"),
@@ -51,7 +53,7 @@ def group_candidates(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame
         left = open_.agg(F.sum((F.col("all") ** 2 - F.col("within")) / 2)).first()[0]
         if not left:
             break
-        last = turn == HUB_ROUNDS or left <= 4 * total
+        last = turn == HUB_ROUNDS or left <= PAIRS_PER_NODE * total
         if last:
             others = labelled.select("bucket", F.col("node").alias("other"), F.col("component").alias("theirs"))
             few = labelled.join(open_.select("bucket", "main"), "bucket").where("component <> main")
@@ -66,9 +68,14 @@ def group_candidates(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = keep(pairs, "pairs")
         held = keep(verify(pairs), "links")
-        links = held if links is None else links.unionByName(held)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        groups = keep(connected_components(nodes, links.toDF("src", "dst")), "groups")
+        # Only the groups that a new link joins change.
+        ends = [held.join(small(groups, total), held[c] == groups["node"]).select("a", "b", F.col("component").alias(c + c)) for c in "ab"]
+        joined = keep(ends[0].join(ends[1], ["a", "b"]).select(F.col("aa").alias("src"), F.col("bb").alias("dst")).distinct(), "joined")
+        changed = connected_components(joined.select(F.explode(F.array("src", "dst")).alias("node")), joined)
+        changed = changed.select(F.col("node").alias("component"), F.col("component").alias("new"))
+        groups = groups.join(small(changed, total), "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+        groups = keep(groups, "groups")
         if last:
             break
     return groups

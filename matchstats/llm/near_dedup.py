@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from matchstats.llm.common import keep, small, word_hashes
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -121,11 +121,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     """``(doc_id, group_id, kept)``, one row per document; ``group_id`` is the
     smallest ``doc_id`` of the group, and that document is kept."""
     bands = bands_for(threshold, BAND_ROWS, RECALL)
-    words = docs.select("doc_id", word_hashes(docs["text"]).alias("words"))
+    words = keep(docs.select("doc_id", word_hashes(docs["text"]).alias("words")), "words")
     weights = word_weights(words)
 
     def sketch(batches):
-        for batch in batches:
+        for batch in slices(batches, "words"):
             sets = list(weighted_runs(batch.column("words"), weights))
             if sets:
                 ends = np.cumsum([0, *(len(runs) for runs, _ in sets)])
@@ -143,7 +143,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     buckets = texts.select(F.explode("bands").alias("bucket"), "node")
 
     def check(batches):
-        for batch in batches:
+        for batch in slices(batches, "x"):
             a, b = (weighted_runs(batch.column(c), weights) for c in ("x", "y"))
             held = np.array([similarity(x, y) >= threshold for x, y in zip(a, b)], bool)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(held))

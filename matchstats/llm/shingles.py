@@ -20,6 +20,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def slices(batches, column: str, words: int = 300_000):
+    """The rows of Arrow batches in parts of at most ``words`` words, or one row,
+    so that long texts do not add up in a task's memory."""
+    for batch in batches:
+        ends, start = np.cumsum(batch.column(column).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), 0
+        while start < batch.num_rows:
+            full = np.searchsorted(ends, (ends[start - 1] if start else 0) + words, "right")
+            stop = max(start + 1, int(full))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def flat_words(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Values and offsets of a column of word-hash lists; NULL is an empty list."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchstats.llm.common import keep, small, word_hashes
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -55,7 +55,7 @@ def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
     least = int(threshold / (1 - threshold) + 1e-9) + WORDS - 1
 
     def sketch(batches):
-        for batch in batches:
+        for batch in slices(batches, "words"):
             runs, _, ends = shingle(*flat_words(batch.column("words")), WORDS)
             minima = np.empty((len(ends) - 1, bands * BAND_ROWS), np.uint64)
             for k in range(minima.shape[1] if len(runs) else 0):
@@ -64,7 +64,7 @@ def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("node"), keys], ["node", "bands"])
 
     def check(batches):
-        for batch in batches:
+        for batch in slices(batches, "x"):
             sides = [shingle(*flat_words(batch.column(c)), WORDS) for c in ("x", "y")]
             held = []
             for i in range(batch.num_rows):
@@ -85,7 +85,7 @@ def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
 def repeated_passages(docs: DataFrame, threshold: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """``(doc_id, para, n_words, passage_id, first_doc_id, removed)``, one row for
     every paragraph of a repeated stretch. ``para`` counts lines from 0."""
-    lines = _lines(docs).withColumn("node", F.xxhash64("words"))
+    lines = keep(_lines(docs), "lines").withColumn("node", F.xxhash64("words"))
     placed = keep(lines.select("doc_id", "para", F.size("words").alias("n_words"), "node"), "paragraphs")
     groups = near_copies(lines.select("node", "words"), threshold)
     groups = keep(groups.where("node <> component"), "near-copies")
