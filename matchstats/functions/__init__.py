@@ -15,6 +15,7 @@ from matchstats.functions.parse import (
     int_lenient,
     int_strict,
     is_na,
+    is_strict_int,
     parse_date,
     parse_flag,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "int_lenient",
     "int_strict",
     "is_na",
+    "is_strict_int",
     "parse_date",
     "parse_flag",
     "percentage",

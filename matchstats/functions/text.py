@@ -44,7 +44,7 @@ def split_fields(line: Column | str) -> Column:
     that discards trailing empty strings: ``a,b, `` keeps its last field. A line of
     commas only, or an empty line, yields an empty array.
     """
-    raw = F.regexp_replace(_col(line), ",+$", "")
+    raw = F.regexp_replace(_col(line), r",+\z", "")
     parts = F.when(raw == "", F.array().cast("array<string>")).otherwise(F.split(raw, ",", -1))
     return F.transform(parts, lambda p: strip(p))
 

@@ -7,11 +7,10 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchstats.plans import quality
 from matchstats.sources import feed, ingest
-from matchstats.sources.files import fresh_path, scan_csv, sink_csv, work_path
+from matchstats.sources.files import fresh_path, scan_csv, sink_csv
 from matchstats.sources.tables import (
     GOALSCORERS_COLUMNS,
     RESULTS_COLUMNS,
@@ -21,19 +20,18 @@ from matchstats.sources.tables import (
 )
 
 
-def _write_classified(classified: DataFrame, path: str) -> DataFrame:
-    """Write valid and quarantined rows in one pass, partitioned by outcome."""
-    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return classified.sparkSession.read.parquet(path)
+def write_ingested(classified: DataFrame, typed: list[str], raw: list[str], path: str) -> DataFrame:
+    """Write the typed table to ``path/typed`` and the rows set aside, as they came
+    and with their reason, to ``path/quarantine``; returns the typed table."""
+    ingest.quarantined_rows(classified, raw).write.parquet(f"{path}/quarantine")
+    ingest.valid_rows(classified, typed).write.parquet(f"{path}/typed")
+    return classified.sparkSession.read.parquet(f"{path}/typed")
 
 
 def results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, validated match table; invalid rows go to the quarantine partition."""
-    written = _write_classified(
-        ingest.classify_results(read_results(spark, data_dir)), work_path(spark, "ingest", "results")
-    )
-    return ingest.valid_rows(written.where(F.col("outcome") == "valid"), ingest.RESULTS_TYPED)
+    """Typed, validated match table; invalid rows go to a quarantine beside it."""
+    classified = ingest.classify_results(read_results(spark, data_dir))
+    return write_ingested(classified, ingest.RESULTS_TYPED, RESULTS_COLUMNS, fresh_path(spark, "ingest", "results"))
 
 
 def results_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +42,9 @@ def results_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goalscorers_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed goal events; rows with a bad date or empty team go to the quarantine."""
-    written = _write_classified(
-        ingest.classify_goalscorers(read_goalscorers(spark, data_dir)), work_path(spark, "ingest", "goalscorers")
-    )
-    return ingest.valid_rows(written.where(F.col("outcome") == "valid"), ingest.GOALSCORERS_TYPED)
+    classified = ingest.classify_goalscorers(read_goalscorers(spark, data_dir))
+    path = fresh_path(spark, "ingest", "goalscorers")
+    return write_ingested(classified, ingest.GOALSCORERS_TYPED, GOALSCORERS_COLUMNS, path)
 
 
 def goalscorers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +69,10 @@ def match_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the correction feed into the results table and write the merged
-    table (replacing the previous merge; a rerun gives the same table)."""
+    table to a new folder; a rerun gives the same table."""
     merged = quality.results_upsert(read_results(spark, data_dir), read_match_lines(spark, data_dir))
-    path = work_path(spark, "tables", "results_merged")
-    merged.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "tables", "results_merged")
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -119,3 +116,14 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams listed in more than one match on the same date."""
     return quality.same_day_matches(read_results(spark, data_dir))
+
+
+def cast_int_strict(spark: SparkSession, data_dir: str, on_bad_score: str = "skip") -> DataFrame:
+    """Match scores as integers; a malformed one leaves the row out or, with
+    ``on_bad_score="error"``, stops the job."""
+    return quality.strict_scores(read_results(spark, data_dir), on_bad_score)
+
+
+def orphan_goal_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan goal rows with the match they belong to, where only one fits."""
+    return quality.orphan_goal_repair(read_results(spark, data_dir), read_goalscorers(spark, data_dir))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchstats.plans import records
-from matchstats.sources.tables import read_results
+from matchstats.plans import finals, records
+from matchstats.sources.tables import read_results, read_table
 
 
 def team_match_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +112,12 @@ def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's rating before and after each match, with yearly rating periods."""
-    import hashlib
-    import os
-
     from matchstats.plans import ratings
-    from matchstats.sources.files import work_path
+    from matchstats.sources.files import fresh_path
+
+    return ratings.elo_ratings(spark, read_results(spark, data_dir), fresh_path(spark, "ratings", "elo"))
+
 
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return ratings.elo_ratings(spark, read_results(spark, data_dir), work_path(spark, "ratings", "elo", tag))
+def tournament_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion of every finals tournament edition."""
+    return finals.tournament_winners(read_table(spark, data_dir, "match_stages"), read_results(spark, data_dir))

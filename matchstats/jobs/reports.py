@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 
 from matchstats.plans import reports
 from matchstats.sources import feed
-from matchstats.sources.files import publish_csv, work_path
+from matchstats.sources.files import fresh_path, publish_csv
 from matchstats.sources.tables import read_confederation_entries, read_goalscorers, read_match_lines, read_results
 
 log = logging.getLogger(__name__)
 
 
 def report_folder(spark: SparkSession, name: str) -> str:
-    """Where a published report lives: ``<spark.checkpoint.dir>/matchstats/reports/<name>``."""
-    return work_path(spark, "reports", name)
+    """A new folder below ``<spark.checkpoint.dir>/matchstats/reports/<name>`` for each
+    run, so a run never changes what an earlier one, or one on other data, returned."""
+    path = fresh_path(spark, "reports", name)
+    log.info("publishing %s to %s", name, path)
+    return path
 
 
 def _head_to_head_logged(spark: SparkSession, matches: DataFrame, on_bad_score: str) -> DataFrame:
     """The report, after counting (and logging) the matches left out for a
     malformed score. The per-opponent counts are small (one row per opponent)
-    and cached, so the count and the report share one pass over the input."""
-    counts = reports.head_to_head_counts(matches).cache()
+    and checkpointed, so the count and the report share one pass over the input."""
+    counts = reports.head_to_head_counts(matches).checkpoint()
     skipped = counts.agg(F.coalesce(F.sum("skipped"), F.lit(0))).first()[0]
     if skipped:
         if on_bad_score == "error":
@@ -105,7 +108,7 @@ def tournament_match_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch entry point: count both inputs, run the four reports, publish three
-    of them as CSV folders (replaced on each run) and return one row per report
+    of them as CSV folders (new ones on each run) and return one row per report
     with its row count."""
     results = read_results(spark, data_dir)
     goals = read_goalscorers(spark, data_dir)

@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 _UNBOUNDED = Window.unboundedPreceding
 
 
+# Copies of a row that are written out from one array at a time.
+EXPANDED = 10_000
+
+
 def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -116,7 +120,10 @@ def number_rows(
     sums = dict(prefix_sums or {})
     firsts = {v: f"_first_{i}" for i, v in enumerate(sums)}
     blocks = number_blocks(df, key, date_col, tie_break, flag=flag, prefix_sums=firsts)
-    rows = blocks.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    # In two steps, so no array grows with the number of copies.
+    rows = blocks.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(EXPANDED).cast("long"))))
+    last = F.least(F.col("_from") + EXPANDED, F.col("_copies")) - 1
+    rows = rows.withColumn("_i", F.explode(F.sequence(F.col("_from"), last))).drop("_from")
     cols = {seq_col: F.col("_first_seq") + F.col("_i")}
     if flag is not None:
         cols[fails_col] = F.col("_fails_first") + F.col("_i") * F.col("_fail")

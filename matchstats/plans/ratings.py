@@ -97,14 +97,15 @@ def elo_ratings(
 ) -> DataFrame:
     """Ratings before and after every played, dated match of every team.
 
-    ``work_dir`` (a shared folder) receives the matches partitioned by year and
-    the ratings history (each team's rating at the start of every year); a
-    year's ratings are replaced if the year is computed again, so a rerun gives
-    the same result. Returns ``team, seq, date, opponent, rating_before,
+    ``work_dir`` (a new shared folder) receives the matches partitioned by year and
+    the ratings history (each team's rating at the start of every year). Returns ``team, seq, date, opponent, rating_before,
     rating_after``.
     """
     matches_dir, history_dir = f"{work_dir}/matches", f"{work_dir}/ratings"
-    _played(results).write.mode("overwrite").partitionBy("period").parquet(matches_dir)
+    played = _played(results)
+    # A few tasks write each year, so a year has a few files however many tasks read the table.
+    spread = F.pmod(F.xxhash64("home_team", "away_team", "date"), F.lit(8))
+    played.repartition("period", spread).write.partitionBy("period").parquet(matches_dir)
     matches = spark.read.parquet(matches_dir)
     periods = [r[0] for r in matches.select("period").distinct().orderBy("period").collect()]
 

@@ -183,7 +183,7 @@ def matches_per_year(results: DataFrame) -> DataFrame:
 def rolling_form(results: DataFrame, width: int = 5) -> DataFrame:
     """Points (3 win, 1 draw) over each played match and up to ``width - 1``
     before it in the team's order, with the number of matches in that window."""
-    rows = played(sides(results)).withColumn(
+    rows = played(sides(results)).drop("tournament").withColumn(
         "points", F.when(F.col("gf") > F.col("ga"), 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0)
     )
     numbered = number_rows(rows, "team", "date", TIE_BREAK)

@@ -59,22 +59,18 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with a header. Without a schema every column is text and
+def scan_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files with a header. With ``multi_line`` off, values must not hold
+    line breaks, and large files are read in splits. Without a schema every column is text and
     named by the header; with one, columns are matched by header name."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", _READ_NULL_MARKER)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("nullValue", _READ_NULL_MARKER)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one row per line (``value``), keeping the file path."""
-    from pyspark.sql import functions as F
-
-    return spark.read.text(path).withColumn("file_name", F.input_file_name())
-
-
 def sink_csv(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with the rows of ``df`` as CSV with a header.
 
@@ -100,19 +96,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_dir(path: str) -> str:
-    """Plain local path of a ``file:`` URI (for tests and local runs)."""
-    return path[len("file:") :] if path.startswith("file:") else path
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through Hadoop's file system API (any scheme)."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
 __all__ = [
     "CSV_OPTIONS",
     "exists",
     "fresh_path",
-    "local_dir",
+    "is_folder",
     "publish_csv",
     "scan_csv",
-    "scan_lines",
     "sink_csv",
     "work_path",
     "work_root",

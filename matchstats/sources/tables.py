@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from matchstats.sources.files import exists, scan_csv
+
 # Natural key of a match: raw (date, home_team, away_team) text. Never enforced.
 MATCH_KEY = ["date", "home_team", "away_team"]
 
@@ -61,8 +63,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder. Parquet lets Catalyst prune columns and
-    push filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    push filters into the scan; without a Parquet table, a CSV export of that name
+    (a file or folder ``<name>.csv`` with headers, no line breaks in values) is read,
+    its columns as text."""
+    path, export = table_path(data_dir, name), os.path.join(data_dir, f"{name}.csv")
+    if not exists(spark, path) and exists(spark, export):
+        return scan_csv(spark, export, multi_line=False)
+    return spark.read.parquet(path)
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from matchstats.streaming.runner import read_latest, run_append, run_keyed_updat
 
 # Files a micro-batch takes at most; a landing folder is worked through in
 # bounded batches in arrival (modification time) order.
-MAX_FILES_PER_BATCH = 1
+MAX_FILES_PER_BATCH = 1000
 
 # Arrival times in a landing folder can span years; never skip old files.
 _MAX_FILE_AGE = "36500d"
@@ -46,15 +46,7 @@ def parquet_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
 
 
 LATE_GOAL_SCHEMA = T.StructType(
-    [
-        T.StructField("Date", T.DateType()),
-        T.StructField("HomeTeam", T.StringType()),
-        T.StructField("AwayTeam", T.StringType()),
-        T.StructField("Tournament", T.StringType()),
-        T.StructField("LateGoals", T.LongType()),
-        T.StructField("TotalGoals", T.IntegerType()),
-        T.StructField("key_date", T.StringType()),
-    ]
+    [*(T.StructField(c, T.StringType()) for c in MATCH_KEY), T.StructField("LateGoals", T.LongType())]
 )
 
 
@@ -70,29 +62,22 @@ def late_goal_matches_stream(
 ) -> DataFrame:
     """The late-goal match report kept up to date as goal files arrive.
 
-    Qualifying goals are counted per raw match key in the stream's state; in
-    each batch, keys whose count changed and reached ``min_goals`` are joined
-    to the results table (a static table) and written. A match enters the
+    Qualifying goals are counted per raw match key in the stream's state, and
+    counts that reached ``min_goals`` are written. The results table gives the
+    details when the report is read, once for all batches. A match enters the
     report with its fourth qualifying goal and its count grows afterwards."""
     goals = parquet_stream(spark, goals_landing, GOALSCORERS_SCHEMA, glob)
     counts = late_goals(real_goals(goals), from_minute).groupBy(*MATCH_KEY).agg(F.count(F.lit(1)).alias("LateGoals"))
+    run_keyed_updates(counts, out_dir, checkpoint_dir, lambda batch: batch.where(F.col("LateGoals") >= min_goals))
     fixtures = results.select(*MATCH_KEY, "tournament", "home_score", "away_score")
-
-    def to_rows(batch: DataFrame) -> DataFrame:
-        entered = batch.where(F.col("LateGoals") >= min_goals)
-        return entered.join(fixtures, on=MATCH_KEY).select(
-            parse_date("date").alias("Date"),
-            F.col("home_team").alias("HomeTeam"),
-            F.col("away_team").alias("AwayTeam"),
-            F.col("tournament").alias("Tournament"),
-            F.col("LateGoals"),
-            (int_lenient("home_score") + int_lenient("away_score")).alias("TotalGoals"),
-            F.col("date").alias("key_date"),
-        )
-
-    run_keyed_updates(counts, out_dir, checkpoint_dir, to_rows)
-    latest = read_latest(spark, out_dir, ["key_date", "HomeTeam", "AwayTeam"], LATE_GOAL_SCHEMA)
-    return latest.drop("key_date")
+    return read_latest(spark, out_dir, MATCH_KEY, LATE_GOAL_SCHEMA).join(fixtures, on=MATCH_KEY).select(
+        parse_date("date").alias("Date"),
+        F.col("home_team").alias("HomeTeam"),
+        F.col("away_team").alias("AwayTeam"),
+        F.col("tournament").alias("Tournament"),
+        F.col("LateGoals"),
+        (int_lenient("home_score") + int_lenient("away_score")).alias("TotalGoals"),
+    )
 
 
 LIVE_GOALS_SCHEMA = T.StructType(
