@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -35,7 +36,9 @@ from matchstats.llm.common import keep, running_total
 SEQUENCE = 2048
 END = 0
 # Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+# A single full stop or comma between a letter and a space or the end.
+_AFTER_LETTER = re.compile(r"[.,](?<=[^\W\d_].)(?= |\Z)")
 
 
 @functools.cache
@@ -49,22 +52,24 @@ def _tokenizer(path: str):
 def encode(texts: list[str | None], path: str) -> list[bytes]:
     """The token ids of each text, as little-endian 32-bit numbers.
 
-    The tokenizer of ``path`` must drop white space and join nothing across it;
-    then a text's tokens are those of its words, and each word is encoded once.
+    The tokenizer of ``path`` must drop white space, join nothing across it and part
+    a full stop or comma from the letter before it. Then a text's tokens are those of
+    its words, and each word is encoded once.
     """
     tokenizer, known = _tokenizer(path)
     words = []
     for text in texts:
+        text = text or ""
         for space in "\t\n\v\f\r":
-            text = (text or "").replace(space, " ")
-        words.append(text.split(" "))
-    new = list({w for text in words for w in text} - known.keys())
+            text = text.replace(space, " ")
+        words.append(_AFTER_LETTER.sub(r" \g<0>", text).split(" "))
+    new = list(set().union(*words) - known.keys())
     if len(known) + len(new) > REMEMBERED:
         known.clear()
-        new = list({w for text in words for w in text})
+        new = list(set().union(*words))
     for a in range(0, len(new), 10_000):
         part = new[a : a + 10_000]
-        for word, found in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
+        for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
     return [b"".join(map(known.__getitem__, text)) for text in words]
 
