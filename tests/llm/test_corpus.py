@@ -156,18 +156,20 @@ def test_main_text_of_held_out_pages():
     assert found[:20] == [f"Title {i} {_prose(i, 20)} more & more" for i in range(100, 120)] and found[20:22] == ["", ""]
 
 
-def test_packing_plan_uses_every_piece_once():
-    draw = random.Random(6)
-    counts = {length: draw.randrange(1, 40) for length in draw.sample(range(1, 101), 60)}
-    made, used = packing.plan(counts, 100), {}
+def test_packing_plan_uses_every_piece_once_and_few_sequences():
+    # Full sequences cut at random, so the best packing is known.
+    draw, counts, used = random.Random(6), {}, {}
+    for _ in range(2000):
+        cuts = [0, *sorted(draw.sample(range(1, 100), draw.randrange(1, 4))), 100]
+        for a, b in zip(cuts, cuts[1:]):
+            counts[b - a] = counts.get(b - a, 0) + 1
+    made = packing.plan(counts, 100)
     for held, times in made:
         assert sum(held) <= 100
         for length in held:
             used[length] = used.get(length, 0) + times
     assert {k: v for k, v in used.items() if v} == counts
-    # No packing needs fewer sequences than the total fills, or than there are pieces over half a sequence.
-    least = max(sum(k * v for k, v in counts.items()) / 100, sum(v for k, v in counts.items() if k > 50))
-    assert sum(t for _, t in made) <= 1.02 * least + 1
+    assert 2000 <= sum(t for _, t in made) <= 2020
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
