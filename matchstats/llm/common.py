@@ -1,4 +1,4 @@
-"""What several corpus operations share: reading, intermediate tables, words."""
+"""What several corpus operations share: intermediate tables, white space, running totals."""
 
 from __future__ import annotations
 
@@ -33,12 +33,6 @@ def one_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
 
 
-def word_hashes(text: Column) -> Column:
-    """32-bit hashes of the lower-cased words of a text, in order."""
-    words = F.split(F.trim(one_space(F.lower(text))), " ")
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.hash(w))
-
-
 def running_total(rows: DataFrame, key: str, value: str, order: list[str], per_part: int = 1000) -> DataFrame:
     """``rows`` with ``before``: the sum of ``value`` over the earlier rows of the
     same ``key``, in an arbitrary but repeatable order by the hash of ``order``.

@@ -34,12 +34,25 @@ def group_candidates(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame
     the pairs that still join different groups are no more than a few per node,
     or the hubs have had their turns, exactly those pairs are compared. No pair
     that could join two groups is left out.
+
+    Between the rounds a group only takes the smallest label within two links,
+    which is enough to gather a hub's group; labels that still belong together are
+    joined once, at the end.
     """
+
+    def label_links(held: DataFrame, groups: DataFrame) -> DataFrame:
+        """The pairs of different labels that links join."""
+        a, b = (small(groups.toDF(node, label), total) for node, label in (("a", "src"), ("b", "dst")))
+        return held.join(a, "a").join(b, "b").where("src <> dst").select("src", "dst")
+
+    def relabel(groups: DataFrame, changed: DataFrame) -> DataFrame:
+        return groups.join(changed, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
     buckets = keep(buckets.join(shared.select("bucket"), "bucket", "left_semi").distinct(), "buckets")
     nodes = keep(buckets.select("node").distinct(), "nodes")
     total = nodes.count()
-    groups, tried = nodes.withColumn("component", F.col("node")), None
+    groups, tried, links = nodes.withColumn("component", F.col("node")), None, None
     for turn in range(HUB_ROUNDS + 1):
         labelled = buckets.join(small(groups, total), "node")
         sizes = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -69,13 +82,16 @@ def group_candidates(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame
         pairs = keep(pairs, "pairs")
         held = keep(verify(pairs), "links")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        # Only the groups that a new link joins change.
-        ends = [held.join(small(groups, total), held[c] == groups["node"]).select("a", "b", F.col("component").alias(c + c)) for c in "ab"]
-        joined = keep(ends[0].join(ends[1], ["a", "b"]).select(F.col("aa").alias("src"), F.col("bb").alias("dst")).distinct(), "joined")
-        changed = connected_components(joined.select(F.explode(F.array("src", "dst")).alias("node")), joined)
-        changed = changed.select(F.col("node").alias("component"), F.col("component").alias("new"))
-        groups = groups.join(small(changed, total), "component", "left").select("node", F.coalesce("new", "component").alias("component"))
-        groups = keep(groups, "groups")
+        links = held if links is None else links.unionByName(held)
+        joined = label_links(held, groups)
+        both = keep(joined.unionByName(joined.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "joined")
+        near = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("new"))
+        changed = both.join(near.toDF("dst", "new"), "dst").groupBy("src").agg(F.min("new").alias("new"))
+        groups = keep(relabel(groups, changed.withColumnRenamed("src", "component")), "groups")
         if last:
             break
-    return groups
+    if links is None:
+        return groups
+    joined = keep(label_links(links, groups).distinct(), "joined")
+    whole = connected_components(joined.select(F.explode(F.array("src", "dst")).alias("node")), joined)
+    return keep(relabel(groups, whole.select(F.col("node").alias("component"), F.col("component").alias("new"))), "groups")

@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchstats.llm.common import keep, small, word_hashes
+from matchstats.llm.common import keep, small
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices, word_lists
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -45,7 +45,16 @@ def word_weights(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     the frequent words of ``words (doc_id, words)``. A last entry holds the
     weight of all rarer words."""
     total = max(1, words.count())
-    counts = words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+
+    def in_documents(batches):
+        for batch in slices(batches, "words"):
+            found, offsets = flat_words(batch.column("words"))
+            owner = np.repeat(np.arange(batch.num_rows, dtype=np.int64) << 32, np.diff(offsets))
+            each = np.unique(owner + found.view(np.uint32)).astype(np.uint32).view(np.int32)
+            word, count = np.unique(each, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count)], ["word", "count"])
+
+    counts = words.select("words").mapInArrow(in_documents, "word int, count long").groupBy("word").agg(F.sum("count").alias("count"))
     frequent = counts.where(F.col("count") >= total / RAREST).toPandas().sort_values("word")
     weight = 1 + np.log(total / frequent["count"].to_numpy(np.float64))
     return frequent["word"].to_numpy(np.int32), np.append(weight, 1 + np.log(min(total, RAREST)))
@@ -121,7 +130,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     """``(doc_id, group_id, kept)``, one row per document; ``group_id`` is the
     smallest ``doc_id`` of the group, and that document is kept."""
     bands = bands_for(threshold, BAND_ROWS, RECALL)
-    words = keep(docs.select("doc_id", word_hashes(docs["text"]).alias("words")), "words")
+    words = keep(word_lists(docs.select("doc_id", "text")), "words")
     weights = word_weights(words)
 
     def sketch(batches):
@@ -133,11 +142,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
                 keys = list_column(band_keys(drawn, BAND_ROWS), bands)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), keys], ["doc_id", "copy", "bands"])
 
-    filled = words.where(F.size("words") > 0)
-    # Two independent 64-bit hashes of the word list stand for the list itself.
-    copy = F.struct(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(1), F.reverse("words")).alias("y"))
-    sketched = keep(filled.withColumn("copy", copy).mapInArrow(
-        sketch, "doc_id long, copy struct<x:long,y:long>, bands array<long>"), "sketches")
+    filled = words.where(F.length("words") > 0).withColumn("copy", F.md5("words"))
+    sketched = keep(filled.mapInArrow(sketch, "doc_id long, copy string, bands array<long>"), "sketches")
     texts = sketched.groupBy("copy").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     texts = keep(texts, "texts")
     buckets = texts.select(F.explode("bands").alias("bucket"), "node")

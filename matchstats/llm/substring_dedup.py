@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchstats.llm.common import keep, small, word_hashes
+from matchstats.llm.common import keep, small
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices, word_lists
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -41,8 +41,8 @@ def paragraphs(text: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, para, words)`` for every line that has words."""
-    lines = docs.select("doc_id", F.posexplode(paragraphs(docs["text"])).alias("para", "line"))
-    return lines.select("doc_id", "para", word_hashes(lines["line"]).alias("words")).where(F.size("words") > 0)
+    lines = docs.select("doc_id", F.posexplode(paragraphs(docs["text"])).alias("para", "text"))
+    return word_lists(lines).where(F.length("words") > 0)
 
 
 def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
@@ -78,7 +78,7 @@ def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
         sets = keep(sets, "word-lists")
         return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").mapInArrow(check, "a long, b long")
 
-    sketched = lines.where(F.size("words") >= least).mapInArrow(sketch, "node long, bands array<long>")
+    sketched = lines.where(F.length("words") >= 4 * least).mapInArrow(sketch, "node long, bands array<long>")
     return group_candidates(sketched.select(F.explode("bands").alias("bucket"), "node"), verify)
 
 
@@ -86,7 +86,7 @@ def repeated_passages(docs: DataFrame, threshold: float = SIMILARITY, least_word
     """``(doc_id, para, n_words, passage_id, first_doc_id, removed)``, one row for
     every paragraph of a repeated stretch. ``para`` counts lines from 0."""
     lines = keep(_lines(docs), "lines").withColumn("node", F.xxhash64("words"))
-    placed = keep(lines.select("doc_id", "para", F.size("words").alias("n_words"), "node"), "paragraphs")
+    placed = keep(lines.select("doc_id", "para", (F.length("words") / 4).cast("int").alias("n_words"), "node"), "paragraphs")
     groups = near_copies(lines.select("node", "words"), threshold)
     groups = keep(groups.where("node <> component"), "near-copies")
     placed = placed.join(small(groups), "node", "left")

@@ -6,13 +6,16 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchstats.llm import (
     exact_dedup, html_text, language, mixing, near_dedup, packing, secrets, substring_dedup, vector_dedup, warc,
 )
+from matchstats.llm.shingles import hash_words
 
 COLUMNS = "doc_id long, text string, lang string, source string, size long, part string"
 WORDS = [a + b for a in "ka lo mi nu pe ri so tu va wy".split() for b in "ran des til mok fur".split()]
@@ -57,6 +60,15 @@ def test_near_duplicates(spark, texts):
     assert near_dedup.near_duplicate_groups(_docs(spark, [])).count() == 0
 
 
+def test_hashed_words_follow_the_words():
+    texts = ["Ab cd  ab", None, "", " x", "x y\tz\n", "ab", "Ünder\xa0x ÜNDER"]
+    words, offsets = hash_words(pa.array(["before", *texts]).slice(1))
+    plain = [[w for w in re.split(r"[\x20\x09-\x0D]+", (t or "").lower()) if w] for t in texts]
+    assert np.diff(offsets).tolist() == [len(t) for t in plain]
+    flat = [w for t in plain for w in t]
+    assert len(set(zip(flat, words.tolist()))) == len(set(flat)) == len(set(words.tolist()))
+
+
 def test_samples_agree_as_often_as_the_weighted_sets():
     runs = np.sort(np.random.default_rng(2).integers(0, 2**63, 300).astype(np.uint64))
     one, two = (runs[:260], np.ones(260)), (runs[40:], np.linspace(1, 3, 260))
