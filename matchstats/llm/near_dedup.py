@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from matchstats.llm.common import keep, small
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices, word_lists
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, read_pairs, shingle, slices, word_lists
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -119,9 +119,11 @@ def samples(runs: np.ndarray, weights: np.ndarray, ends: np.ndarray, count: int)
 
 
 def similarity(one, two) -> float:
-    """Weighted Jaccard similarity of two results of :func:`weighted_runs`."""
-    common, i, j = np.intersect1d(one[0], two[0], assume_unique=True, return_indices=True)
-    low = np.minimum(one[1][i], two[1][j]).sum()
+    """Weighted Jaccard similarity of two results of :func:`weighted_runs`, neither empty."""
+    place = np.searchsorted(two[0], one[0])
+    place[place == len(two[0])] = 0
+    same = two[0][place] == one[0]
+    low = np.minimum(one[1][same], two[1][place[same]]).sum()
     total = one[1].sum() + two[1].sum() - low
     return float(low / total) if total else 0.0
 
@@ -149,9 +151,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     buckets = texts.select(F.explode("bands").alias("bucket"), "node")
 
     def check(batches):
-        for batch in slices(batches, "x"):
-            a, b = (weighted_runs(batch.column(c), weights) for c in ("x", "y"))
-            held = np.array([similarity(x, y) >= threshold for x, y in zip(a, b)], bool)
+        for batch, sets in read_pairs(batches, lambda column: weighted_runs(column, weights)):
+            held = np.array([similarity(x, y) >= threshold for x, y in sets], bool)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(held))
 
     def verify(pairs: DataFrame) -> DataFrame:

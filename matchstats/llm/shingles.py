@@ -108,6 +108,24 @@ def shingle(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     return hashed[at], at, np.concatenate([[0], np.cumsum(counts)])
 
 
+def read_pairs(batches, read, remembered: int = 8_000_000):
+    """Each batch of pairs ``(a, b, x, y)``, nodes and their word lists, with what
+    ``read`` makes of both lists of a pair. A node that stands in many pairs is read
+    once, until about ``remembered`` bytes of word lists have been read."""
+    known, size = {}, 0
+    for batch in slices(batches, "x"):
+        if size > remembered:
+            known, size = {}, 0
+        pairs = [batch.column("a").to_pylist(), batch.column("b").to_pylist()]
+        for nodes, words in zip(pairs, ("x", "y")):
+            new = {node: i for i, node in enumerate(nodes) if node not in known}
+            if new:
+                column = batch.column(words).take(pa.array(list(new.values())))
+                size += column.nbytes
+                known.update(zip(new, read(column)))
+        yield batch, [(known[a], known[b]) for a, b in zip(*pairs)]
+
+
 def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key for each band of ``rows`` columns; equal bands have equal keys."""
     texts, columns = minima.shape

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchstats.llm.common import keep, small
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, shingle, slices, word_lists
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, read_pairs, shingle, slices, word_lists
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -63,13 +63,16 @@ def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
             keys = list_column(band_keys(minima, BAND_ROWS), bands)
             yield pa.RecordBatch.from_arrays([batch.column("node"), keys], ["node", "bands"])
 
+    def run_sets(column):
+        runs, _, ends = shingle(*flat_words(column), WORDS)
+        return [np.unique(runs[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+
     def check(batches):
-        for batch in slices(batches, "x"):
-            sides = [shingle(*flat_words(batch.column(c)), WORDS) for c in ("x", "y")]
+        for batch, sets in read_pairs(batches, run_sets):
             held = []
-            for i in range(batch.num_rows):
-                x, y = (set(runs[ends[i] : ends[i + 1]].tolist()) for runs, _, ends in sides)
-                held.append(len(x & y) >= threshold * len(x | y))
+            for x, y in sets:
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                held.append(common >= threshold * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(held, pa.bool_()))
 
     def verify(pairs: DataFrame) -> DataFrame:
