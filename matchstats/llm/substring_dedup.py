@@ -1,22 +1,32 @@
 """Passages that repeat across documents.
 
-A document's paragraphs are its lines. Paragraphs with the same words are one
-candidate; different ones are near copies when the Jaccard similarity of their
-runs of five words is at least 0.8. MinHash bands, as many as the wanted recall
-asks for, propose the pairs, every pair is checked exactly, and linked
-paragraphs form one passage. A stretch of neighbouring paragraphs is reported
-when each of them also stands in another document and together they have at
-least 50 words, so short common lines in an otherwise unique text are left alone.
+Two kinds of repeats are found. The first are equal runs of at least 50 words,
+wherever they start and end: in the middle of a line or across lines. Every such
+run is found. A window of 50 words is known by the least hash of the shorter runs
+in it, so equal windows have equal marks; only windows whose mark stands in
+another document too are compared, by a hash of all their words.
+
+The second are whole paragraphs with small changes. A document's paragraphs are
+its lines. Paragraphs with the same words are one candidate; different ones are
+near copies when the Jaccard similarity of their runs of five words is at least
+0.8. MinHash bands, as many as the wanted recall asks for, propose the pairs,
+every pair is checked exactly, and linked paragraphs form one passage. A stretch
+of neighbouring paragraphs is reported when each of them also stands in another
+document and together they have at least 50 words, so short common lines in an
+otherwise unique text are left alone. A changed passage inside longer, different
+lines is found as far as its equal runs have 50 words.
 
 Defined cases: words are lower-cased and parted by white space; lines without
 words do not count and do not part neighbours; NULL and empty texts have no
 paragraphs; repeats within one document alone are not reported; the first place
-of a passage, by ``doc_id`` and paragraph, stays and the others are to be
+of a passage, by ``doc_id`` and position, stays and the others are to be
 removed; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -85,9 +95,85 @@ def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
     return group_candidates(sketched.select(F.explode("bands").alias("bucket"), "node"), verify)
 
 
+def _over(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """At each place, ``join`` over the ``size`` values that start there. Places
+    near the end, where fewer values are left, hold no meaning."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = join(values, np.concatenate([values[step:], values[:step]]))
+        reach += step
+    return values
+
+
+def windows_of(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places at which ``size`` words of one text start, with a hash of those
+    words and their mark, the least hash of the runs of half as many words in them."""
+    places = np.flatnonzero(np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words)) >= size)
+    single = mix(words.astype(np.int64).view(np.uint64) + np.uint64(1 << 33))
+    half = _over(single, (size + 1) // 2, _chain)
+    marks = _over(half, size - (size + 1) // 2 + 1, np.minimum)
+    return places, _over(single, size, _chain)[places].view(np.int64), marks[places].view(np.int64)
+
+
+def _chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * _SEEDS[0] + second)
+
+
+def equal_runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, start, stop, passage_id, first_doc_id, removed)``: the runs of at
+    least ``least_words`` words that also stand in another document, by the places
+    of their words in the text. Runs of different passages can overlap."""
+    texts = keep(word_lists(docs.select("doc_id", "text")).where(F.length("words") >= 4 * least_words), "texts")
+
+    def mark(batches):
+        for batch in slices(batches, "words"):
+            words, offsets = flat_words(batch.column("words"))
+            places, _, marks = windows_of(words, offsets, least_words)
+            row = np.searchsorted(offsets, places, "right") - 1
+            new = np.ones(len(places), bool)
+            new[1:] = (marks[1:] != marks[:-1]) | (row[1:] != row[:-1])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row[new])), pa.array(marks[new])], ["doc_id", "mark"])
+
+    def compare(batches):
+        for batch in slices(batches, "words"):
+            words, offsets = flat_words(batch.column("words"))
+            places, hashes, marks = windows_of(words, offsets, least_words)
+            row = np.searchsorted(offsets, places, "right") - 1
+            shared = np.zeros(len(places), bool)
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            for a, b, known in zip(ends[:-1], ends[1:], batch.column("marks")):
+                shared[a:b] = np.isin(marks[a:b], known.values.to_numpy())
+            row, places = row[shared], places[shared]
+            ids = batch.column("doc_id").take(pa.array(row))
+            at = pa.array((places - offsets[row]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[shared]), ids, at], ["window", "doc_id", "at"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    marks = keep(texts.mapInArrow(mark, f"doc_id {kind}, mark long"), "marks")
+    common = marks.groupBy("mark").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("mark")
+    common = keep(common, "common-marks")
+    known = marks.join(small(common), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    windows = keep(texts.join(known, "doc_id").mapInArrow(compare, f"window long, doc_id {kind}, at int"), "windows")
+
+    # A passage is a run of windows that stand nowhere earlier.
+    firsts = windows.groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc"))
+    firsts = firsts.where("first.doc_id < last_doc").select("window", F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_at"))
+    in_first = Window.partitionBy("first_doc_id").orderBy("first_at")
+    firsts = firsts.withColumn("run", F.col("first_at") - F.row_number().over(in_first))
+    firsts = keep(firsts.select("window", "first_doc_id", "first_at", F.xxhash64("first_doc_id", "run").alias("passage_id")), "first-windows")
+    placed = windows.join(small(firsts), "window")
+    placed = placed.withColumn("removed", (F.col("first_doc_id") != F.col("doc_id")) | (F.col("first_at") != F.col("at")))
+    key = ["doc_id", "passage_id", "first_doc_id", "removed"]
+    placed = placed.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*key).orderBy("at")))
+    runs = placed.groupBy(*key, "run").agg(F.min("at").alias("start"), (F.max("at") + least_words).alias("stop"))
+    return runs.select("doc_id", "start", "stop", "passage_id", "first_doc_id", "removed")
+
+
 def repeated_passages(docs: DataFrame, threshold: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``(doc_id, para, n_words, passage_id, first_doc_id, removed)``, one row for
-    every paragraph of a repeated stretch. ``para`` counts lines from 0."""
+    """``(doc_id, para, start, n_words, passage_id, first_doc_id, removed)``, one
+    row for every paragraph of a repeated stretch, or for the part of it that is
+    repeated. ``para`` counts lines and ``start`` the words of a line from 0."""
     lines = keep(_lines(docs), "lines").withColumn("node", F.xxhash64("words"))
     placed = keep(lines.select("doc_id", "para", (F.length("words") / 4).cast("int").alias("n_words"), "node"), "paragraphs")
     groups = near_copies(lines.select("node", "words"), threshold)
@@ -101,15 +187,36 @@ def repeated_passages(docs: DataFrame, threshold: float = SIMILARITY, least_word
     single = F.col("first").isNull()
     marked = placed.join(small(passages), "passage_id", "left").withColumn("stretch", F.sum(single.cast("int")).over(in_order))
     repeated = marked.where(~single).withColumn("together", F.sum("n_words").over(Window.partitionBy("doc_id", "stretch")))
-    return repeated.where(F.col("together") >= least_words).select(
-        "doc_id", "para", "n_words", "passage_id", F.col("first.doc_id").alias("first_doc_id"),
+    whole = keep(repeated.where(F.col("together") >= least_words).select(
+        "doc_id", "para", F.lit(0).alias("start"), "n_words", "passage_id", F.col("first.doc_id").alias("first_doc_id"),
         (F.col("first") != place).alias("removed"),
-    )
+    ), "whole-paragraphs")
+    runs = keep(equal_runs(docs, least_words), "equal-runs")
+    before = F.sum("n_words").over(in_order) - F.col("n_words")
+    spread = placed.join(small(runs.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", "para", "n_words", before.alias("before"))
+    parts = runs.join(spread, "doc_id").where("start < before + n_words AND before < stop")
+    start = F.greatest(F.col("start") - F.col("before"), F.lit(0))
+    stop = F.least(F.col("stop") - F.col("before"), F.col("n_words"))
+    parts = parts.select("doc_id", "para", start.cast("int").alias("start"), (stop - start).cast("int").alias("n_words"),
+                         "passage_id", "first_doc_id", "removed")
+    # A paragraph reported as a whole needs no parts, unless it stays and a part of it does not.
+    gone = whole.select("doc_id", "para", F.col("removed").alias("gone"))
+    parts = parts.join(gone, ["doc_id", "para"], "left").where("gone IS NULL OR (removed AND NOT gone)").drop("gone")
+    return whole.unionByName(parts)
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """The documents without the paragraphs that ``passages`` marks as removed."""
-    gone = passages.where("removed").groupBy("doc_id").agg(F.collect_set("para").alias("_gone"))
-    kept = F.filter(paragraphs(docs["text"]), lambda line, i: ~F.array_contains("_gone", i))
+    """The documents without the words that ``passages`` marks as removed, and
+    without the lines that have no other words."""
+    part = F.struct("para", "start", (F.col("start") + F.col("n_words")).alias("stop"))
+    gone = passages.where("removed").groupBy("doc_id").agg(F.collect_set(part).alias("_gone"))
+
+    def rest(line: Column, i: Column) -> Column:
+        own = F.filter("_gone", lambda p: p["para"] == i)
+        words = F.regexp_extract_all(line, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+        left = F.filter(words, lambda _, k: ~F.exists(own, lambda p: (p["start"] <= k) & (k < p["stop"])))
+        return F.when(F.size(own) == 0, line).when(F.size(left) > 0, F.array_join(left, ""))
+
+    kept = F.filter(F.transform(paragraphs(docs["text"]), rest), lambda line: line.isNotNull())
     text = F.when(F.col("_gone").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
     return docs.join(gone, "doc_id", "left").withColumn("text", text).select(docs.columns)

@@ -86,6 +86,20 @@ def test_repeated_passages(spark):
     assert passage in kept[0] and passage not in kept[1] and kept[4] is None
 
 
+def test_passages_inside_longer_lines_are_found_whole(spark):
+    passage = _prose(9, 59)
+    broken = passage.replace(" ", "\n", 30).replace("\n", " ", 29)
+    texts = [f"{_prose(1, 40)} {passage} {_prose(2, 40)}", f"{_prose(3, 50)} {passage} {_prose(4, 30)}", f"{_prose(5, 20)} {broken} {_prose(6, 70)}",
+             f"{_prose(7, 60)} {' '.join(passage.split()[:49])} {_prose(8, 60)}"]
+    docs = _docs(spark, texts)
+    found = substring_dedup.repeated_passages(docs)
+    rows = sorted((r["doc_id"], r["para"], r["start"], r["n_words"], r["first_doc_id"], r["removed"]) for r in found.collect())
+    assert rows == [(0, 0, 40, 59, 0, False), (1, 0, 50, 59, 0, True), (2, 0, 20, 30, 0, True), (2, 1, 0, 29, 0, True)]
+    assert len({r["passage_id"] for r in found.collect()}) == 1
+    kept = [r["text"] for r in substring_dedup.remove_repeats(docs, found).orderBy("doc_id").collect()]
+    assert kept == [texts[0], f"{_prose(3, 50)} {_prose(4, 30)}", f"{_prose(5, 20)}\n {_prose(6, 70)}", texts[3]]
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((6, 16))
