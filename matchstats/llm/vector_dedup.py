@@ -7,9 +7,9 @@ is indexed and every vector is a query:
 * a vector is stored in the inverted list of its nearest centre, as the codes of
   its residual in a few subspaces, with the exact length of the coding error;
 * a query probes every list that a vector within the threshold can lie in: for
-  unit vectors the threshold is a distance, and a list is left out only when the
-  difference of the two vectors would have to point at its centre more than
-  ``CERTAINTY`` standard deviations better than a random direction does;
+  unit vectors the threshold is a distance, and a list is left out only when all
+  of its vectors are farther away, because the plane halfway between its centre
+  and the query's own is, or the ball around its centre that holds them all;
 * in a list, distances from lookup tables, less the coding error, leave few
   candidates, whose cosine is then computed in double precision.
 
@@ -41,7 +41,6 @@ MAX_LISTS = 1024
 SUBSPACES = 8
 CODES = 32
 BLOCK = 2000
-CERTAINTY = 4.0
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -105,19 +104,33 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         residual = np.array_split(points - centres[_nearest(points, centres)], SUBSPACES, axis=1)
         models[width] = centres, [fit_centres(r, CODES) for r in residual]
 
-    def index(batches):
+    def squared_distances(batches):
         for batch in batches:
             for width, rows in batch.groupby("width"):
                 points = np.array(rows["v"].tolist(), np.float64)
                 points /= np.linalg.norm(points, axis=1, keepdims=True)
                 centres = models[width][0] if width in models else np.zeros((1, width))
-                away = 1 + (centres**2).sum(1) - 2 * points @ centres.T
-                home = np.argmin(away, axis=1)
-                apart = np.sqrt(np.maximum(0, ((centres[home][:, None] - centres[None]) ** 2).sum(2)))
-                aim = min(1.0, CERTAINTY / math.sqrt(width))
-                query, probed = np.nonzero(away - away[np.arange(len(rows)), home][:, None] <= 2 * reach * aim * apart + 1e-9)
-                out = rows.iloc[query][["node", "copies", "label", "width"]].assign(list=probed, stored=home[query] == probed)
-                yield out.assign(v=rows["v"].to_numpy()[query])
+                yield width, rows, centres, 1 + (centres**2).sum(1) - 2 * points @ centres.T
+
+    def measure(batches):
+        for width, _, _, away in squared_distances(batches):
+            # Rounding can decide between centres that are equally near, so both count.
+            row, near = np.nonzero(away <= away.min(1)[:, None] + 1e-9)
+            nearest = pd.DataFrame({"width": width, "list": near, "radius": np.sqrt(np.maximum(0, away[row, near]))})
+            yield nearest.groupby(["width", "list"], as_index=False).max()
+
+    measured = unique.select("width", "v").mapInPandas(measure, "width int, list int, radius double")
+    radii = {(r["width"], r["list"]): r["radius"] for r in measured.groupBy("width", "list").agg(F.max("radius").alias("radius")).collect()}
+
+    def index(batches):
+        for width, rows, centres, away in squared_distances(batches):
+            home = np.argmin(away, axis=1)
+            apart = np.sqrt(np.maximum(0, ((centres[home][:, None] - centres[None]) ** 2).sum(2)))
+            radius = np.array([radii.get((width, at), -reach) for at in range(len(centres))])
+            beyond = away - away[np.arange(len(rows)), home][:, None] > 2 * reach * apart + 1e-9
+            query, probed = np.nonzero(~beyond & (np.sqrt(np.maximum(0, away)) <= reach + radius))
+            out = rows.iloc[query][["node", "copies", "label", "width"]].assign(list=probed, stored=home[query] == probed)
+            yield out.assign(v=rows["v"].to_numpy()[query])
 
     def compare(key, stored, queries):
         _, width, at, _ = key

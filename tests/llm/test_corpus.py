@@ -116,6 +116,22 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert found[60]["component_id"] == 0
 
 
+def test_a_group_of_near_copies_in_several_lists_keeps_its_links(spark, monkeypatch):
+    # Components of uneven spread, and one third of the vectors around one of them.
+    monkeypatch.setattr(vector_dedup, "LIST_SIZE", 60)
+    draw, width = np.random.default_rng(4), 384
+    spread = 1 / np.sqrt(np.arange(1, width + 1))
+    points = draw.standard_normal((1500, width)) * spread
+    points[:500] = points[0] + 0.11 * draw.standard_normal((500, width)) * spread
+    points = points.astype(np.float32)
+    rows = [(i, v, 0) for i, v in enumerate(points.tolist())]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    units = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(1) - 1
+    assert links.sum() > 10_000
+    assert [r["n_links"] for r in sorted(found, key=lambda r: r["vec_id"])] == links.tolist()
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 90)), None, source, 0, "") for i, source in enumerate(["a", "b", "c", None, "a"] * 200)]
     rows += [(5000, None, None, "a", 0, ""), (5001, "", None, "empty", 0, "")]
