@@ -31,11 +31,15 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Character classes of candidates and the least entropy of a window, in bits.
 CLASSES = ((r"^[0-9A-Fa-f-]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r"", 3.9))
-# Forms that are long but no secret: no digit or no letter, UUIDs, paths, words
-# joined by dashes or underscores, one character or group repeated.
+# A part of a path that looks like a name: words in one case or in camel case, then
+# digits. Groups give nothing back, so long words cost no more than short ones.
+_NAME = r"(?>(?:[A-Z]?[a-z]{2,}+)++|[A-Z]?[a-z]|[A-Z]++)?[0-9]*+"
+# Forms that are long but no secret: no digit or no letter, UUIDs, paths of names,
+# words joined by dashes or underscores. One character or short group repeated
+# needs no form: its entropy is below every limit.
 ALLOWED = (
     r"^[^0-9]+$", r"^[^A-Za-z]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z0-9]+/){2,}[A-Za-z0-9_-]*$", r"^([A-Za-z]+|[0-9]+)([_-]([A-Za-z]+|[0-9]+))+$", r"(.{1,8})\1{3,}",
+    rf"^/?({_NAME}/){{2,}}{_NAME}([_-]{_NAME})*$", r"^([A-Za-z]+|[0-9]+)([_-]([A-Za-z]+|[0-9]+))+$",
 )
 _UNIT = 2**20
 

@@ -171,6 +171,14 @@ def test_secrets_and_their_places(spark):
     assert found == ["assign:2:23,access:25:41", "", "hex:2:34", "", "random:4:27", "", ""]
 
 
+def test_random_secrets_with_slashes_or_repeated_letters(spark):
+    # Invented credentials and the usual example of a secret key.
+    texts = ["aws_secret_access_key = wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "b3BlbnNzaC1rZXktdjEAAAAABG5vbmUAAAAEbm9uZQAAAAAAAAABAAABlwAAAAdzc2gtcn",
+             "/usr/share/JavaTools8/lib64/native/linux_x", "see home/pages2024/archive/MainIndex/part17", "abcd1234" * 5]
+    found = [r["random"] for r in secrets.find_secrets(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert [[(s["start"], s["end"]) for s in spans] for spans in found] == [[(24, 64)], [(0, 70)], [], [], []]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", "WARC/1.1\r\n\r\n", None, "<p>é</p>", ""]
     pages = spark.createDataFrame([(i, f"http://h{i % 2}.org/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
