@@ -78,6 +78,8 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
                 if around[i][0] == tag:
                     del around[i:]
                     break
+        elif tag == "svg" and match[3].endswith("/>"):  # closed at once, unlike HTML's own elements
+            continue
         elif tag in SILENT:  # everything up to the end tag is no text
             end = re.compile(f"</{tag}\\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)

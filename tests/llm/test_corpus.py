@@ -206,6 +206,11 @@ def test_main_text_of_held_out_pages():
     assert found[:20] == [f"Title {i} {_prose(i, 20)} more & more" for i in range(100, 120)] and found[20:22] == ["", ""]
 
 
+def test_text_after_a_self_closed_drawing_is_kept():
+    page = "<p>one</p><svg width='5'/><p>two</p><svg><text>no</text></svg><p>three</p><svg/>four"
+    assert [text for _, text in html_text.blocks(page)] == ["one", "two", "three", "four"]
+
+
 def test_packing_plan_uses_every_piece_once_and_few_sequences():
     # Full sequences cut at random, so the best packing is known.
     draw, counts, used = random.Random(6), {}, {}
