@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.llm import (
-    exact_dedup, html_text, language, mixing, near_dedup, packing, secrets, substring_dedup, vector_dedup, warc,
+    exact_dedup, html_text, language, mixing, near_dedup, packing, secrets, substring_dedup, token_files, vector_dedup, warc,
 )
 from matchstats.sources.files import fresh_path
 from matchstats.sources.tables import read_table
@@ -86,3 +86,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The token ids of every document, written to compressed files and read back:
+    where they start, how many there are and their checksum."""
+    path, tokenizer = fresh_path(spark, "corpus", "token-ids"), os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write(read_table(spark, data_dir, "documents"), path, tokenizer, end=2)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return token_files.read(spark, path).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

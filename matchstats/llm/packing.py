@@ -20,9 +20,6 @@ result.
 
 from __future__ import annotations
 
-import functools
-import os
-import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -32,66 +29,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchstats.llm.common import keep, running_total
+from matchstats.llm.tokens import encoded
 
 SEQUENCE = 2048
 END = 0
-# Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
-# A single full stop or comma between a letter and a space or the end.
-_AFTER_LETTER = re.compile(r"[.,](?<=[^\W\d_].)(?= |\Z)")
-
-
-@functools.cache
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path), {"": b""}
-
-
-def encode(texts: list[str | None], path: str) -> list[bytes]:
-    """The token ids of each text, as little-endian 32-bit numbers.
-
-    The tokenizer of ``path`` must drop white space, join nothing across it and part
-    a full stop or comma from the letter before it. Then a text's tokens are those of
-    its words, and each word is encoded once.
-    """
-    tokenizer, known = _tokenizer(path)
-    words = []
-    for text in texts:
-        text = text or ""
-        for space in "\t\n\v\f\r":
-            text = text.replace(space, " ")
-        words.append(_AFTER_LETTER.sub(r" \g<0>", text).split(" "))
-    new = list(set().union(*words) - known.keys())
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = list(set().union(*words))
-    for a in range(0, len(new), 10_000):
-        part = new[a : a + 10_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, text)) for text in words]
 
 
 def pieces(docs: DataFrame, tokenizer: str, room: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` and, if asked, ``ids``."""
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    end = np.array([END], "<u4").tobytes()
 
     def cut(batches):
-        for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            for a in range(0, len(ids), 500):
-                rows = []
-                for doc, tokens in zip(ids[a : a + 500], encode(texts[a : a + 500].to_pylist(), tokenizer)):
-                    tokens += end
-                    for piece, at in enumerate(range(0, len(tokens), 4 * room)):
-                        part = tokens[at : at + 4 * room]
-                        rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: 5 + with_ids])
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                columns = [pa.array(x, k) for x, k in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids])
+        for batch, ids, offsets in encoded(batches, tokenizer, END):
+            rows, ids = [], ids.astype("<u4").tobytes()
+            for doc, first, stop in zip(batch.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                for piece, at in enumerate(range(first, stop, room)):
+                    part = ids[4 * at : 4 * min(at + room, stop)]
+                    rows.append((doc, piece, at - first, len(part) // 4, zlib.crc32(part), part)[: 5 + with_ids])
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            columns = [pa.array(x, k) for x, k in zip(zip(*rows), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids])
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

@@ -38,7 +38,7 @@ def _byte_counts(column: pa.Array) -> np.ndarray:
     return pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _bytes(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column as numbers of one ``kind``, and the
     offset of each row; NULL is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -54,7 +54,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A word's hash is a polynomial in its bytes. One running sum over all bytes
     gives the polynomial of every word, times a power that its place decides."""
-    data, offsets = _bytes(pc.utf8_lower(texts), np.uint8)
+    data, offsets = flat_bytes(pc.utf8_lower(texts), np.uint8)
     letter = (data != 32) & ((data < 9) | (data > 13))
     first, last = letter.copy(), letter.copy()
     first[1:] &= ~letter[:-1]
@@ -89,7 +89,7 @@ def word_lists(rows: DataFrame) -> DataFrame:
 
 def flat_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Values and offsets of a column of word lists; NULL is an empty list."""
-    return _bytes(column, np.int32)
+    return flat_bytes(column, np.int32)
 
 
 def shingle(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
