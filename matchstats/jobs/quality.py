@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchstats.plans import quality
 from matchstats.sources import feed, ingest
-from matchstats.sources.files import fresh_path, scan_csv, sink_csv
+from matchstats.sources.files import fresh_path, input_id, replace_output, scan_csv, sink_csv, work_path
 from matchstats.sources.tables import (
     GOALSCORERS_COLUMNS,
     RESULTS_COLUMNS,
@@ -68,12 +68,11 @@ def match_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the correction feed into the results table and write the merged
-    table to a new folder; a rerun gives the same table."""
+    """Merge the correction feed into the results table and write the merged table
+    in place of the last one; a rerun gives the same table."""
     merged = quality.results_upsert(read_results(spark, data_dir), read_match_lines(spark, data_dir))
-    path = fresh_path(spark, "tables", "results_merged")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    root = work_path(spark, "tables", input_id(spark, data_dir))
+    return spark.read.parquet(replace_output(merged, root, "results_merged"))
 
 
 def results_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

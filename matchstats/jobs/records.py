@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchstats.plans import finals, records
-from matchstats.sources.tables import read_results, read_table
+from matchstats.plans import chronicle, finals, records
+from matchstats.sources.tables import read_match_lines, read_results, read_table
 
 
 def team_match_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +121,18 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tournament_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion of every finals tournament edition."""
     return finals.tournament_winners(read_table(spark, data_dir, "match_stages"), read_results(spark, data_dir))
+
+
+def match_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score a match has had since it was entered, with the time each held."""
+    return chronicle.match_score_history(read_results(spark, data_dir), read_match_lines(spark, data_dir))
+
+
+def fixture_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and earlier meetings of both teams, for every match not yet played."""
+    return chronicle.fixture_previews(read_results(spark, data_dir))
+
+
+def lineal_title_reigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unofficial champions, each until the first match it lost."""
+    return chronicle.lineal_title_reigns(read_results(spark, data_dir))

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from matchstats.plans import reports
 from matchstats.sources import feed
-from matchstats.sources.files import fresh_path, publish_csv
+from matchstats.sources.files import input_id, publish_csv, work_path
 from matchstats.sources.tables import read_confederation_entries, read_goalscorers, read_match_lines, read_results
 
 log = logging.getLogger(__name__)
 
 
-def report_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below ``<spark.checkpoint.dir>/matchstats/reports/<name>`` for each
-    run, so a run never changes what an earlier one, or one on other data, returned."""
-    path = fresh_path(spark, "reports", name)
-    log.info("publishing %s to %s", name, path)
-    return path
+def publish(report: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a report as CSV and return it read back. Each report of each data folder
+    has one place below ``<spark.checkpoint.dir>/matchstats/reports``, where a new run
+    replaces the last one."""
+    root = work_path(report.sparkSession, "reports", input_id(report.sparkSession, data_dir))
+    log.info("publishing %s below %s", name, root)
+    return publish_csv(report, root, name)
 
 
 def _head_to_head_logged(spark: SparkSession, matches: DataFrame, on_bad_score: str) -> DataFrame:
@@ -58,7 +59,7 @@ def report_lines_render(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_goal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches with at least four real goals from minute 60 on, published as CSV."""
     df = reports.late_goal_matches(read_results(spark, data_dir), read_goalscorers(spark, data_dir))
-    out = publish_csv(df, report_folder(spark, "late_goal_matches"))
+    out = publish(df, data_dir, "late_goal_matches")
     return out.orderBy(
         F.desc("LateGoals"), F.desc("Date"), F.asc("HomeTeam"), F.asc("AwayTeam"), F.asc("Tournament"),
         F.asc("TotalGoals"),
@@ -70,14 +71,14 @@ def confederation_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     df = reports.confederation_top_scorers(
         read_results(spark, data_dir), read_goalscorers(spark, data_dir), read_confederation_entries(spark, data_dir)
     )
-    out = publish_csv(df, report_folder(spark, "confederation_top_scorers"))
+    out = publish(df, data_dir, "confederation_top_scorers")
     return out.orderBy(F.desc("WorldCupGoals"), F.asc("Confederation"))
 
 
 def clean_sheet_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 longest World Cup / Euro clean-sheet runs since 1990, published as CSV."""
     df = reports.clean_sheet_streaks(read_results(spark, data_dir))
-    out = publish_csv(df, report_folder(spark, "clean_sheet_streaks"))
+    out = publish(df, data_dir, "clean_sheet_streaks")
     return out.orderBy(F.desc("CleanSheetStreak"), F.asc("Team"), F.asc("StartDate"))
 
 
@@ -108,7 +109,7 @@ def tournament_match_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch entry point: count both inputs, run the four reports, publish three
-    of them as CSV folders (new ones on each run) and return one row per report
+    of them as CSV folders, in place of the last run's, and return one row per report
     with its row count."""
     results = read_results(spark, data_dir)
     goals = read_goalscorers(spark, data_dir)

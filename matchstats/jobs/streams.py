@@ -10,19 +10,17 @@ folder starts from a clean state.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchstats.sources.files import is_folder, work_path
+from matchstats.sources.files import input_id, is_folder, work_path
 from matchstats.sources.tables import read_results, table_path
 from matchstats.streaming import jobs
 
 
 def _dirs(spark: SparkSession, name: str, landing: str) -> tuple[str, str]:
-    tag = hashlib.sha1(os.path.abspath(landing).encode()).hexdigest()[:16]
-    base = work_path(spark, "streams", name, tag)
+    base = work_path(spark, "streams", name, input_id(spark, landing))
     return f"{base}/output", f"{base}/checkpoint"
 
 

@@ -112,13 +112,15 @@ MATCH_LINES_QUARANTINE_SQL = f"""
 SELECT file_name, line_no, value, reason FROM ({_CLASSIFIED}) WHERE reason IS NOT NULL
 """
 
-RESULTS_UPSERT_SQL = f"""
-WITH usable AS (
+USABLE_FEED_LINES_SQL = f"""
     SELECT f[1] AS date, f[2] AS home_team, f[3] AS away_team, f[4] AS home_score, f[5] AS away_score,
            f[6] AS tournament, f[7] AS city, f[8] AS country, f[9] AS neutral,
            received_at, file_name, line_no
     FROM ({_CLASSIFIED}) WHERE reason IS NULL
-), ranked AS (
+"""
+
+RESULTS_UPSERT_SQL = f"""
+WITH usable AS ({USABLE_FEED_LINES_SQL}), ranked AS (
     SELECT *, {date_('date')} AS kd, {strip('home_team')} AS kh, {strip('away_team')} AS ka,
            row_number() OVER (PARTITION BY {date_('date')}, {strip('home_team')}, {strip('away_team')}
                               ORDER BY received_at DESC, file_name DESC, line_no DESC) AS k

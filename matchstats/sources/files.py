@@ -8,9 +8,11 @@ quotes are doubled (RFC 4180), values with line breaks are quoted and read with
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -59,6 +61,29 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def input_id(spark: SparkSession, data_dir: str) -> str:
+    """A short name for an input folder: the same however the folder is written and
+    from wherever the job starts, and another one for every other folder."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.sha1(fs.makeQualified(jpath).toString().encode()).hexdigest()[:16]
+
+
+def replace_output(df: DataFrame, root: str, name: str, form: str = "parquet", **options: str) -> str:
+    """Write ``df`` to the folder ``root/output=<name>``, in place of what it held, and
+    return that folder.
+
+    The new files are written beside the old ones, which Spark's commit then replaces,
+    so a write that fails leaves the old output as it was. Other outputs below ``root``
+    stay. A DataFrame read from the folder earlier has to be read again."""
+    path, rows = f"{root}/output={name}", Observation()
+    written = df.observe(rows, F.count(F.lit(1)).alias("n")).withColumn("output", F.lit(name))
+    written.write.partitionBy("output").mode("overwrite").options(**options, partitionOverwriteMode="dynamic").format(form).save(root)
+    if not rows.get["n"]:  # without rows there was nothing to take the place of the old files
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").options(**options).format(form).save(path)
+    return path
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
 ) -> DataFrame:
@@ -80,12 +105,11 @@ def sink_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").csv(path)
 
 
-def publish_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a CSV folder and return the published rows read back with
-    the same schema, so later steps reuse the written result instead of
-    recomputing the whole plan."""
-    sink_csv(df, path)
-    return scan_csv(df.sparkSession, path, df.schema)
+def publish_csv(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as the CSV folder ``name`` below ``root``, replacing it, and return
+    the published rows read back with the same schema, so later steps reuse the written
+    result instead of recomputing the whole plan."""
+    return scan_csv(df.sparkSession, replace_output(df, root, name, "csv", **CSV_OPTIONS, nullValue=""), df.schema)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -107,8 +131,10 @@ __all__ = [
     "CSV_OPTIONS",
     "exists",
     "fresh_path",
+    "input_id",
     "is_folder",
     "publish_csv",
+    "replace_output",
     "scan_csv",
     "sink_csv",
     "work_path",

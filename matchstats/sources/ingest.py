@@ -1,9 +1,8 @@
 """Typed ingest of the raw exports, with invalid rows set aside.
 
 Each ingest classifies every raw row once: a valid row gets its typed columns,
-an invalid one keeps its raw text and gets a ``reason``. Both come out of one
-pass over the input; the caller writes them together, partitioned by outcome,
-so nothing is scanned twice and nothing is dropped silently.
+an invalid one keeps its raw text and gets a ``reason``. The caller writes each
+kind to a table of its own, so nothing is dropped silently.
 """
 
 from __future__ import annotations

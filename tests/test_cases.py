@@ -4,7 +4,6 @@ odd lines and the jobs that repair or decide something. All rows are made up."""
 from __future__ import annotations
 
 import datetime
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 from matchstats.functions import split_fields
 from matchstats.jobs import quality, reports, streams
 from matchstats.operators.graph import bfs_hops, connected_components
-from matchstats.plans import model
+from matchstats.plans import chronicle, model
 from matchstats.plans.finals import tournament_winners
 from matchstats.sources import ingest
+from matchstats.sources.files import input_id, replace_output, work_path
 from matchstats.sources.tables import GOALSCORERS_COLUMNS, RESULTS_COLUMNS
 
 RESULTS = ", ".join(f"{c} string" for c in RESULTS_COLUMNS)
@@ -132,6 +132,52 @@ def test_form_knows_only_earlier_dates(spark):
     assert last["home_ppm_all"] == 3
 
 
-def test_published_reports_have_folders_of_their_own(spark):
-    assert os.path.dirname(reports.report_folder(spark, "x")) == os.path.dirname(reports.report_folder(spark, "x"))
-    assert reports.report_folder(spark, "x") != reports.report_folder(spark, "x")
+def test_a_published_report_replaces_the_last_one_of_its_data(spark, tmp_path):
+    def run(folder, scores):
+        rows = [_match(f"2020-01-0{i + 1}", "A", "B", *s, "FIFA World Cup") for i, s in enumerate(scores)]
+        spark.createDataFrame(rows, RESULTS).write.mode("overwrite").parquet(f"{tmp_path}/{folder}/results.parquet")
+        return {r["Team"]: r["CleanSheetStreak"] for r in reports.clean_sheet_streaks(spark, f"{tmp_path}/{folder}").collect()}
+
+    def published(folder):
+        path = work_path(spark, "reports", input_id(spark, f"{tmp_path}/{folder}"), "output=clean_sheet_streaks")
+        return {r["Team"]: int(r["CleanSheetStreak"]) for r in spark.read.csv(path, header=True).collect()}
+
+    assert run("one", [("1", "0"), ("2", "0")]) == published("one") == {"A": 2}
+    assert run("two", [("0", "1")]) == published("two") == {"B": 1}
+    assert run("one", [("0", "3")]) == published("one") == {"B": 1}
+    assert run("one", [("1", "1")]) == published("one") == {}
+    assert published("two") == {"B": 1}
+
+
+def test_a_failed_write_keeps_the_old_output(spark, tmp_path):
+    path = replace_output(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="broken"):
+        replace_output(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), str(tmp_path), "numbers")
+    assert spark.read.parquet(path).count() == 3
+    assert spark.read.parquet(replace_output(spark.range(2), str(tmp_path), "numbers")).count() == 2
+
+
+def test_scores_change_only_with_the_feed(spark):
+    def line(no, score, day=1, key="2020-01-01,A,B"):
+        return ("f.csv", no, f"{key},{score},Cup", datetime.datetime(2025, 1, day))
+
+    results = [_match("2020-01-01", "A", "B", "1", "0"), _match("2020-01-01", " A", "B", "1.0", "0"),
+               _match("2020-01-02", "A", "B", "1", "0"), _match("2020-01-02", "A", "B", "2", "0"), _match("2020-01-03", "A", "B", "NA", "NA")]
+    lines = [line(2, "1,0"), line(3, "2,0"), line(3, "2,0"), line(1, "2,0", 2), line(9, "NA,NA", 3), line(8, "1,0", 4),
+             line(4, "1,0", key="2020-01-02,A,B"), line(5, "NA,NA", key="2020-01-03,A,B")]
+    lines = spark.createDataFrame(lines, "file_name string, line_no long, value string, received_at timestamp_ntz")
+    found = sorted(map(tuple, chronicle.match_score_history(spark.createDataFrame(results, RESULTS), lines).collect()), key=lambda r: (r[0], r[3]))
+    days = {n: datetime.datetime(2025, 1, n) for n in range(1, 5)} | {0: None}
+    assert [(r[0].day, *r[3:]) for r in found] == [
+        (1, 1, 1, 0, None, days[1]), (1, 2, 2, 0, days[1], days[3]), (1, 3, None, None, days[3], days[4]), (1, 4, 1, 0, days[4], None),
+        (2, 1, 1, 0, days[1], None), (3, 1, None, None, None, None)]
+
+
+def test_the_title_passes_with_each_defeat_of_its_holder(spark):
+    matches = [_match("2000-01-01", "A", "B", "1", "1"), _match("2000-01-02", "A", "B", "1", "0"), _match("2000-01-02", "A", "C", "0", "0"),
+               _match("2000-01-03", "C", "B", "0", "2"), _match("2000-01-04", "C", "A", "3", "0"), _match("2000-01-04", "C", "A", "3", "0"),
+               _match("2000-01-05", "C", "C", "0", "9"), _match("2000-01-06", "D", "C", "1", "0"), _match("2000-01-07", "D", "A", "1", "0")]
+    found = chronicle.lineal_title_reigns(spark.createDataFrame(matches, RESULTS)).orderBy("reign").collect()
+    assert [(r["reign"], r["team"], r["start_date"].day, r["defences"], r["lost_to"]) for r in found] == [
+        (1, "A", 2, 1, "C"), (2, "C", 4, 1, "D"), (3, "D", 6, 1, None)]
+    assert chronicle.lineal_title_reigns(spark.createDataFrame([], RESULTS)).collect() == []
