@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what "trim" removes from both ends of a field.
@@ -60,6 +60,13 @@ def format_report_line(team: Column | str, matches: Column | str, *pcts: Column
     return F.concat_ws(",", _col(team), _col(matches).cast("string"), *rendered)
 
 
+def report_line(report: DataFrame) -> Column:
+    """All columns of a report row joined by commas: dates as ``yyyy-MM-dd``, shares
+    with one decimal, NULL as nothing."""
+    values = (_one_decimal(F.col(c)) if kind == "double" else F.col(c).cast("string") for c, kind in report.dtypes)
+    return F.concat_ws(",", *(F.coalesce(v, F.lit("")) for v in values))
+
+
 def _one_decimal(p: Column) -> Column:
     tenths = F.round(p * 10).cast("long")
     sign = F.when(tenths < 0, F.lit("-")).otherwise(F.lit(""))

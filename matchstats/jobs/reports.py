@@ -5,15 +5,24 @@ read back from it, so the result is not computed twice."""
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchstats.functions.text import report_line
 from matchstats.plans import reports
 from matchstats.sources import feed
 from matchstats.sources.files import input_id, publish_csv, work_path
-from matchstats.sources.tables import read_confederation_entries, read_goalscorers, read_match_lines, read_results
+from matchstats.sources.tables import (
+    GOALSCORERS_COLUMNS,
+    RESULTS_COLUMNS,
+    read_confederation_entries,
+    read_goalscorers,
+    read_match_lines,
+    read_results,
+)
 
 log = logging.getLogger(__name__)
 
@@ -122,3 +131,19 @@ def match_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         counts.append((name, job(spark, data_dir).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
+def reports_from_exports(results: DataFrame, goals: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(report, line)``: the rows of the four reports as comma-separated text.
+
+    The inputs are read once for all reports, so they may be slow to read, like CSV
+    exports; what the reports need of them is written to the checkpoint folder first."""
+    results, goals = results.select(*RESULTS_COLUMNS).checkpoint(), goals.select(*GOALSCORERS_COLUMNS).checkpoint()
+    made = {
+        "head_to_head": reports.head_to_head(results),
+        "late_goal_matches": reports.late_goal_matches(results, goals),
+        "confederation_top_scorers": reports.confederation_top_scorers(results, goals, entries),
+        "clean_sheet_streaks": reports.clean_sheet_streaks(results),
+    }
+    lines = [df.select(F.lit(name).alias("report"), report_line(df).alias("line")) for name, df in made.items()]
+    return functools.reduce(DataFrame.unionByName, lines)

@@ -96,6 +96,29 @@ def scan_csv(
     return reader.csv(path)
 
 
+def read_exports(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the CSV files at ``path`` as text, each file by its own header:
+    files may list their columns in different orders and have others besides.
+
+    Spark names the columns of all files after one of them, so the files are read
+    without names, and each row meets the header of its file, the line that holds all
+    of ``columns``. Values must not hold line breaks.
+    """
+    file, options = F.col("_metadata.file_path").alias("file"), {**CSV_OPTIONS, "header": "false", "nullValue": _READ_NULL_MARKER}
+    names = F.split(F.regexp_replace("value", '["\r]', ""), ",")
+    headers = spark.read.text(path).select(file, names.alias("names"))
+    for column in columns:
+        headers = headers.where(F.array_contains("names", column))
+    headers = headers.distinct().checkpoint()
+    width = headers.agg(F.max(F.size("names"))).first()[0]
+    if width is None:
+        raise ValueError(f"no file at {path} has a header with {', '.join(columns)}")
+    rows = spark.read.options(**options).schema(", ".join(f"_c{i} string" for i in range(width))).csv(path)
+    found = rows.select(F.array("*").alias("values"), file).join(headers, "file")
+    found = found.where(~F.slice("values", F.lit(1), F.size("names")).eqNullSafe(F.col("names")))
+    return found.select(*(F.get("values", F.array_position("names", F.lit(c)).cast("int") - 1).alias(c) for c in columns))
+
+
 def sink_csv(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with the rows of ``df`` as CSV with a header.
 
@@ -134,6 +157,7 @@ __all__ = [
     "input_id",
     "is_folder",
     "publish_csv",
+    "read_exports",
     "replace_output",
     "scan_csv",
     "sink_csv",

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchstats.functions import split_fields
+from matchstats.functions.text import report_line
 from matchstats.jobs import quality, reports, streams
 from matchstats.operators.graph import bfs_hops, connected_components
 from matchstats.plans import chronicle, model
 from matchstats.plans.finals import tournament_winners
 from matchstats.sources import ingest
-from matchstats.sources.files import input_id, replace_output, work_path
+from matchstats.sources.files import input_id, read_exports, replace_output, work_path
 from matchstats.sources.tables import GOALSCORERS_COLUMNS, RESULTS_COLUMNS
 
 RESULTS = ", ".join(f"{c} string" for c in RESULTS_COLUMNS)
@@ -181,3 +182,18 @@ def test_the_title_passes_with_each_defeat_of_its_holder(spark):
     assert [(r["reign"], r["team"], r["start_date"].day, r["defences"], r["lost_to"]) for r in found] == [
         (1, "A", 2, 1, "C"), (2, "C", 4, 1, "D"), (3, "D", 6, 1, None)]
     assert chronicle.lineal_title_reigns(spark.createDataFrame([], RESULTS)).collect() == []
+
+
+def test_exports_are_read_by_the_header_of_each_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y,z\n1,,"a,b"\n x ,y,\n')
+    (tmp_path / "b.csv").write_text('more,z,y,x\nm,"",2,3\n\n')
+    (tmp_path / "c.csv").write_text("z,y,x\n")
+    found = read_exports(spark, str(tmp_path), ["x", "y", "z"]).collect()
+    assert sorted(map(str, map(tuple, found))) == ["(' x ', 'y', None)", "('1', None, 'a,b')", "('3', '2', '')"]
+    with pytest.raises(ValueError, match="header"):
+        read_exports(spark, str(tmp_path), ["other"])
+
+
+def test_report_rows_become_text(spark):
+    report = spark.sql("SELECT 'A' AS team, DATE '2020-01-02' AS day, 33.3D AS share, 0D AS none, CAST(NULL AS INT) AS year, 7L AS n")
+    assert report.select(report_line(report)).first()[0] == "A,2020-01-02,33.3,0.0,,7"
