@@ -127,7 +127,11 @@ def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray) -> D
 
 def keep_identified(docs: DataFrame, least_score: float) -> DataFrame:
     """The documents that resemble one of their own languages: those without
-    letters or with a lower score are left out."""
-    found = identify(docs, *learn(docs.select("doc_id", "lang", "text")))
+    letters or with a lower score are left out. Where no document has a label there
+    is nothing to compare with, and all stay."""
+    languages, prototypes = learn(docs.select("doc_id", "lang", "text"))
+    if not languages:
+        return docs
+    found = identify(docs, languages, prototypes)
     refused = keep(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select("doc_id"), "refused")
     return docs.join(refused, "doc_id", "left_anti").select(docs.columns)

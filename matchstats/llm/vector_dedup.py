@@ -13,6 +13,10 @@ is indexed and every vector is a query:
 * in a list, distances from lookup tables, less the coding error, leave few
   candidates, whose cosine is then computed in double precision.
 
+In many dimensions such bounds rule out few lists, and every list a vector probes
+costs a copy of it. So lists are long, and there is more than one only for labels
+with tens of thousands of vectors.
+
 Vectors with equal components count as one vector with copies. A task works on
 one block of a list and the queries that probe it, and returns counts and a
 spanning forest of the links, not the links themselves.
@@ -36,11 +40,14 @@ from matchstats.llm.common import keep
 from matchstats.operators.graph import connected_components
 
 SAMPLE = 20_000
-LIST_SIZE = 500
+LIST_SIZE = 20_000
 MAX_LISTS = 1024
 SUBSPACES = 8
 CODES = 32
-BLOCK = 2000
+# Numbers in a block of a list and in a part of its queries, and the vectors of each
+# that are compared at a time.
+BLOCK = 2_000_000
+TILE = 1500
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -93,7 +100,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     unique = members.groupBy("copy").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("v").alias("v"))
     unique = keep(unique.select("node", "copies", F.col("copy.label").alias("label"), F.size("v").alias("width"), "v"), "distinct-vectors")
     total = unique.count()
-    lists = max(1, min(MAX_LISTS, total // LIST_SIZE))
+    largest = unique.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    lists = max(1, min(MAX_LISTS, largest // LIST_SIZE))
     share = 2**31 * min(1.0, SAMPLE / max(1, total))
     drawn = unique.where(F.pmod(F.xxhash64("node"), F.lit(2**31)) < share)
     models = {}
@@ -102,7 +110,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         points /= np.linalg.norm(points, axis=1, keepdims=True)
         centres = fit_centres(points, lists)
         residual = np.array_split(points - centres[_nearest(points, centres)], SUBSPACES, axis=1)
-        models[width] = centres, [fit_centres(r, CODES) for r in residual]
+        apart = np.sqrt([((centres - c) ** 2).sum(1) for c in centres])
+        models[width] = centres, [fit_centres(r, CODES) for r in residual], apart
 
     def squared_distances(batches):
         for batch in batches:
@@ -125,7 +134,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     def index(batches):
         for width, rows, centres, away in squared_distances(batches):
             home = np.argmin(away, axis=1)
-            apart = np.sqrt(np.maximum(0, ((centres[home][:, None] - centres[None]) ** 2).sum(2)))
+            apart = models[width][2][home] if width in models else np.zeros((1, 1))
             radius = np.array([radii.get((width, at), -reach) for at in range(len(centres))])
             beyond = away - away[np.arange(len(rows)), home][:, None] > 2 * reach * apart + 1e-9
             query, probed = np.nonzero(~beyond & (np.sqrt(np.maximum(0, away)) <= reach + radius))
@@ -134,49 +143,58 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
 
     def compare(key, stored, queries):
         _, width, at, _ = key
-        if not len(stored) or not len(queries):
-            return pd.DataFrame(columns=["node", "links", "other"])
-        points = np.array(stored["v"].tolist(), np.float64)
-        centres, books = models.get(width, (np.zeros((1, width)), None))
-        near = np.ones((len(queries), len(points)), bool)
-        asked = np.array(queries["v"].tolist(), np.float64)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        asked /= np.linalg.norm(asked, axis=1, keepdims=True)
-        if books:
-            residual = np.array_split(points - centres[at], SUBSPACES, axis=1)
-            codes = [_nearest(r, b) for r, b in zip(residual, books)]
-            error = np.sqrt(sum(((r - b[c]) ** 2).sum(1) for r, b, c in zip(residual, books, codes)))
-            away = np.zeros(near.shape)
-            for q, b, c in zip(np.array_split(asked - centres[at], SUBSPACES, axis=1), books, codes):
-                table = (q**2).sum(1)[:, None] + (b**2).sum(1) - 2 * q @ b.T
-                away += table[:, c]
-            near = np.sqrt(np.maximum(away, 0)) <= reach + error
-        node, own = queries["node"].to_numpy(), stored["node"].to_numpy()
-        row, column = np.nonzero(near & (node[:, None] != own))
-        linked = np.zeros(near.shape, bool)
-        for a in range(0, len(row), 2**16):
-            r, c = row[a : a + 2**16], column[a : a + 2**16]
-            linked[r, c] = np.einsum("ij,ij->i", asked[r], points[c]) >= threshold
-        links = linked @ stored["copies"].to_numpy(np.float64)
-        hit = links > 0
-        forest = np.array(_forest(linked), np.int64).reshape(-1, 2)
-        return pd.concat([
-            pd.DataFrame({"node": node[hit], "links": links[hit].astype(np.int64), "other": node[hit]}),
-            pd.DataFrame({"node": node[forest[:, 0]], "links": 0, "other": own[forest[:, 1]]}),
-        ])
-
-    # Long lists are cut into blocks; a query meets every block of the lists it probes.
+        centres, books, _ = models.get(width, (np.zeros((1, width)), None, None))
+
+        def unit(rows):
+            points = np.array(rows["v"].tolist(), np.float64)
+            return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+        found = [pd.DataFrame({"node": [], "links": [], "other": []}, dtype=np.int64)]
+        for a in range(0, len(stored) if len(queries) else 0, TILE):
+            own = stored.iloc[a : a + TILE]
+            points, copies, own = unit(own), own["copies"].to_numpy(np.float64), own["node"].to_numpy()
+            if books:
+                residual = np.array_split(points - centres[at], SUBSPACES, axis=1)
+                codes = [_nearest(r, b) for r, b in zip(residual, books)]
+                error = np.sqrt(sum(((r - b[c]) ** 2).sum(1) for r, b, c in zip(residual, books, codes)))
+                within = ((reach + error) ** 2 + 1e-4).astype(np.float32)
+            for b in range(0, len(queries), TILE):
+                asked, node = unit(queries.iloc[b : b + TILE]), queries["node"].to_numpy()[b : b + TILE]
+                near = node[:, None] != own
+                if books:
+                    away = np.zeros(near.shape, np.float32)
+                    for q, book, c in zip(np.array_split(asked - centres[at], SUBSPACES, axis=1), books, codes):
+                        table = (q**2).sum(1)[:, None] + (book**2).sum(1) - 2 * q @ book.T
+                        away += np.take(table.astype(np.float32), c, axis=1)
+                    near &= away <= within
+                row, column = np.nonzero(near)
+                linked = np.zeros(near.shape, bool)
+                for i in range(0, len(row), 2**16):
+                    r, c = row[i : i + 2**16], column[i : i + 2**16]
+                    linked[r, c] = np.einsum("ij,ij->i", asked[r], points[c]) >= threshold
+                links = linked @ copies
+                hit = links > 0
+                if hit.any():
+                    forest = np.array(_forest(linked), np.int64).reshape(-1, 2)
+                    found.append(pd.DataFrame({"node": node[hit], "links": links[hit].astype(np.int64), "other": node[hit]}))
+                    found.append(pd.DataFrame({"node": node[forest[:, 0]], "links": 0, "other": own[forest[:, 1]]}))
+        return pd.concat(found)
+
+    # Long lists are cut into blocks and their queries into parts; a task holds one of each.
     probes = unique.mapInPandas(index, "node long, copies long, label long, width int, list int, stored boolean, v " + kind)
     probes = keep(probes, "probes")
-    blocks = probes.where("stored").groupBy("label", "width", "list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    probes = probes.join(blocks, ["label", "width", "list"])
+
+    def pieces(rows):
+        return F.ceil(rows * F.col("width") / BLOCK).cast("int")
+
+    sizes = probes.groupBy("label", "width", "list").agg(F.count_if("stored").alias("held"), F.count(F.lit(1)).alias("asked"))
+    sizes = sizes.where("held > 0").select("label", "width", "list", pieces(F.col("held")).alias("blocks"), pieces(F.col("asked")).alias("parts"))
+    probes = probes.join(sizes, ["label", "width", "list"])
     key = ["label", "width", "list", "block"]
     stored = probes.where("stored").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    asked = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # Queries of one block come in parts of their own, so no task holds all of them.
-    parts = F.greatest(F.lit(1), F.col("blocks"))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("node", F.lit(7)), parts).cast("int"))
-    stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asked = probes.withColumn("part", F.pmod(F.xxhash64("node", F.lit(7)), F.col("parts")).cast("int"))
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     deal = F.struct("block", "part").alias("block")
     columns = ["node", "copies", "v"]
     found = (

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from matchstats.llm import (
     exact_dedup, html_text, language, mixing, near_dedup, packing, secrets, substring_dedup, vector_dedup, warc,
@@ -162,6 +163,13 @@ def test_language_of_held_out_texts(spark):
     assert [(r["lang_pred"], r["score"]) for r in odd] == [("und", 0.0)] * 3
 
 
+def test_documents_are_kept_where_no_language_is_known(spark):
+    texts = ["ein Text", None, "12"]
+    assert language.keep_identified(_docs(spark, texts), 0.03).count() == 3
+    labelled = _docs(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 0, "de"))
+    assert [r["doc_id"] for r in language.keep_identified(labelled, 0.03).collect()] == [0]
+
+
 def test_secrets_and_their_places(spark):
     # Invented credentials.
     texts = ["é password = 'abcdefgh1' AKIAABCDEFGHIJKL", "secret: short", "x " + "0123456789abcdef" * 2, None,
