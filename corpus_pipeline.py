@@ -15,12 +15,14 @@ from matchstats.llm import exact_dedup, language, mixing, near_dedup, packing
 from matchstats.llm.common import keep
 from matchstats.sources.tables import read_table
 
-# Documents resemble no language when their cosine is within the noise of the profiles.
+# Clean texts of few words score little more than this, so it is low: it refuses texts in
+# another script at times, and texts in another language of the same script hardly ever.
 LEAST_RESEMBLANCE = 0.03
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves out documents without text in a known language."""
+    """Leaves out documents without letters, and those that resemble none of the
+    labelled languages more than chance would have it."""
     return language.keep_identified(docs, LEAST_RESEMBLANCE)
 
 
