@@ -122,9 +122,11 @@ def _varied(page: list[tuple[str, str]], random: np.random.Generator) -> list[tu
     name, out = str(random.choice(ARTICLE)), []
     for path, text in page:
         path = " ".join(name if x in ARTICLE else x for x in path.split())
-        if random.random() < 0.15:
-            place = str(random.choice(BOILERPLATE))
-            path = f"{path} div {place} p" if random.random() < 0.5 else f"html body {place} p"
+        if random.random() < 0.3:
+            # Mostly within the article, straight or in a division, most often with paragraphs.
+            around = path.rpartition(" ")[0] if random.random() < 0.7 else "html body"
+            before, place, after = (str(random.choice(x)) for x in (["", " div"], BOILERPLATE, ["", " p", " p", " div", " ul li"]))
+            path = f"{around}{before} {place}{after}"
         out.append((path, text))
     return out
 
@@ -189,7 +191,7 @@ def train(pages: list[str | None], rounds: int = 5, seed: int = 1) -> list[np.nd
     """The network's weights, learned from a few hundred pages."""
     random = np.random.default_rng(seed)
     read = [b for b in map(blocks, pages) if b]
-    shown = read + [_varied(b, random) for b in read for _ in range(3)]
+    shown = read + [_varied(b, random) for b in read for _ in range(9)]
     data = [(features(b), np.array(purpose(b), np.float32)) for b in shown]
     width = PATH + WORDS + 1
     shapes = [(width, 4 * HIDDEN), (HIDDEN, 4 * HIDDEN), (4 * HIDDEN,)] * 2 + [(2 * HIDDEN + width,), (1,)]
@@ -236,8 +238,11 @@ def main_texts(model: list[np.ndarray], pages: list[str | None]) -> list[str]:
 def extract(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``(page_id, url, text)``, one row per page. ``sample`` bounds the pages the
     network is trained on; they are drawn by the hash of ``page_id``."""
-    drawn = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id", "html").limit(sample)
-    model = train([r["html"] for r in drawn.collect()])
+    ids = pages.where("page_id IS NOT NULL").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    chosen = [r["page_id"] for r in ids.collect()]
+    drawn = pages.where(F.col("page_id").isin(chosen)).groupBy("page_id").agg(F.min("html").alias("html"))
+    html = {r["page_id"]: r["html"] for r in drawn.collect()}  # one page for each of the chosen ids
+    model = train([html[i] for i in chosen])
 
     def read(batches):
         for batch in batches:

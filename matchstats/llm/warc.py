@@ -51,7 +51,8 @@ def write(pages: DataFrame, path: str, captured: Column | None = None, revisit_f
     """Write ``pages (page_id, url, html)`` as archives below ``path``. Payloads of
     fewer than ``revisit_from`` bytes are always written in full. ``captured`` is
     the time of each capture, by default now."""
-    date = F.date_format(F.current_timestamp() if captured is None else captured, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    utc = F.to_utc_timestamp(F.current_timestamp() if captured is None else captured, F.current_timezone())
+    date = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"), date.alias("date"))
     rows = rows.withColumn("digest", sha1_base32(F.col("payload"))).withColumn("bytes", F.octet_length("payload"))
     first = rows.where(F.col("bytes") >= revisit_from).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))

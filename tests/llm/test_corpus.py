@@ -214,6 +214,29 @@ def test_main_text_of_held_out_pages():
     assert found[:20] == [f"Title {i} {_prose(i, 20)} more & more" for i in range(100, 120)] and found[20:22] == ["", ""]
 
 
+def test_boilerplate_inside_the_article_is_left_out():
+    def page(i, extra=""):
+        return (f"<html><body><nav><a>menu {i}</a></nav><article><h1>Title {i}</h1><p>{_prose(i, 20)}</p>{extra}<p>more</p></article>"
+                f"<aside>see {i}</aside><footer><p>foot</p></footer>")
+
+    model = html_text.train([page(i) for i in range(200)])
+    kinds = ["aside", "form", "footer", "div class=ad", "div class=comments", "section class=sidebar"]
+    for kind in kinds:
+        end = f"</{kind.split()[0]}>"
+        pages = [page(7, x) for x in (f"<{kind}>extra words{end}", f"<{kind}><p>extra words</p>{end}", f"<div><{kind}>extra words{end}</div>")]
+        assert html_text.main_texts(model, pages) == [f"Title 7 {_prose(7, 20)} more"] * 3, kind
+
+
+def test_capture_times_are_utc_in_any_session(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.org", "x")], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write(pages, f"{tmp_path}/archives", F.timestamp_seconds(F.lit(0)))
+        assert warc.read_captures(spark, f"{tmp_path}/archives").first()["captured"] == "1970-01-01T00:00:00Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_text_after_a_self_closed_drawing_is_kept():
     page = "<p>one</p><svg width='5'/><p>two</p><svg><text>no</text></svg><p>three</p><svg/>four"
     assert [text for _, text in html_text.blocks(page)] == ["one", "two", "three", "four"]
