@@ -10,6 +10,7 @@ from matchstats.functions.text import (
     split_fields,
     strip,
     strip_nbsp_lower,
+    without_accents,
 )
 from matchstats.functions.parse import (
     int_lenient,
@@ -35,4 +36,5 @@ __all__ = [
     "split_fields",
     "strip",
     "strip_nbsp_lower",
+    "without_accents",
 ]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +40,26 @@ def strip_nbsp_lower(c: Column | str) -> Column:
     return F.lower(F.btrim(_col(c), F.lit(CONTROL_CHARS + NO_BREAK_SPACE)))
 
 
+@functools.cache
+def _accents() -> tuple[str, str]:
+    """Every accented letter beside its plain letter, then all combining marks."""
+    plain, marks = {}, []
+    for char in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.category(char).startswith("M"):
+            marks.append(char)
+        elif unicodedata.decomposition(char) and unicodedata.normalize("NFD", char) != char:
+            base = [c for c in unicodedata.normalize("NFD", char) if not unicodedata.category(c).startswith("M")]
+            if len(base) == 1:
+                plain[char] = base[0]
+    return "".join([*plain, *marks]), "".join(plain.values())
+
+
+def without_accents(c: Column | str) -> Column:
+    """The text with accented letters replaced by their plain letters and without
+    combining marks. Letters of their own, such as ``ø`` and ``ß``, stay."""
+    return F.translate(_col(c), *_accents())
+
+
 def split_fields(line: Column | str) -> Column:
     """Split a raw CSV line on every comma (quotes carry no meaning), drop the
     trailing empty fields and strip each remaining field.

@@ -112,3 +112,13 @@ def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches won by a team that trailed at some point, from goal order."""
     return goals.comeback_wins(read_results(spark, data_dir), read_goalscorers(spark, data_dir))
+
+
+def outcomes_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How matches ended, by the home side's lead at each minute."""
+    return goals.outcomes_by_lead(read_results(spark, data_dir), read_goalscorers(spark, data_dir))
+
+
+def team_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed teams that unlisted team names are most likely meant to be."""
+    return confederations.team_name_suggestions(read_results(spark, data_dir), read_confederation_entries(spark, data_dir))

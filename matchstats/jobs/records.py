@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchstats.plans import chronicle, finals, records
-from matchstats.sources.tables import read_match_lines, read_results, read_table
+from matchstats.sources.tables import read_goalscorers, read_match_lines, read_results, read_table
 
 
 def team_match_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,12 @@ def tournament_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return finals.tournament_winners(read_table(spark, data_dir, "match_stages"), read_results(spark, data_dir))
 
 
+def edition_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, goals, champion and top scorers of every finals tournament edition."""
+    stages = read_table(spark, data_dir, "match_stages")
+    return finals.edition_summaries(stages, read_results(spark, data_dir), read_goalscorers(spark, data_dir))
+
+
 def match_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score a match has had since it was entered, with the time each held."""
     return chronicle.match_score_history(read_results(spark, data_dir), read_match_lines(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.functions.text import report_line
-from matchstats.plans import reports
+from matchstats.plans import quality, reports
 from matchstats.sources import feed
 from matchstats.sources.files import input_id, publish_csv, work_path
 from matchstats.sources.tables import (
@@ -147,3 +147,16 @@ def reports_from_exports(results: DataFrame, goals: DataFrame, entries: DataFram
     }
     lines = [df.select(F.lit(name).alias("report"), report_line(df).alias("line")) for name, df in made.items()]
     return functools.reduce(DataFrame.unionByName, lines)
+
+
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows that the correction feed would add, change or remove, each with
+    how often it stands in the reports before and after. Nothing is published, and the
+    match table stays as it is."""
+    results, goals, entries = (read(spark, data_dir) for read in (read_results, read_goalscorers, read_confederation_entries))
+    merged = quality.results_upsert(results, read_match_lines(spark, data_dir))
+    before = reports_from_exports(results, goals, entries).withColumn("step", F.lit("before"))
+    after = reports_from_exports(merged, goals, entries).withColumn("step", F.lit("after"))
+    counts = before.unionByName(after).groupBy("report", "line").agg(
+        F.count_if(F.col("step") == "before").alias("before"), F.count_if(F.col("step") == "after").alias("after"))
+    return counts.where("before <> after")

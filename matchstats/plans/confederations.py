@@ -8,10 +8,10 @@ allows, so the join itself stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchstats.functions import int_lenient, parse_date, strip
+from matchstats.functions import int_lenient, parse_date, strip, strip_nbsp_lower, without_accents
 from matchstats.operators import dimensions as dims
 from matchstats.operators.matches import real_goals
 
@@ -103,3 +103,48 @@ def confederation_goals_by_year(goals: DataFrame, entries: DataFrame) -> DataFra
     )
     labelled = dims.lookup_confederation(per_team, "team", dims.resolve_confederations(entries))
     return labelled.groupBy("confederation", "year").agg(F.sum("goals").cast("long").alias("goals"))
+
+
+def team_name_suggestions(results: DataFrame, entries: DataFrame, max_edits: int = 2, characters_per_edit: int = 5) -> DataFrame:
+    """For each team name without a confederation entry, the listed names it is
+    most likely meant to be.
+
+    Names are compared without padding, case and accents. The listed names with the
+    fewest edits are suggested, at most ``max_edits`` and at most one for every
+    ``characters_per_edit`` characters of the shorter name.
+
+    Only names that share a piece are compared: of ``max_edits + 1`` pieces of a
+    listed name, one at least survives that many edits unchanged, shifted by no more
+    than ``max_edits`` places. So no candidate is missed, and the work grows with the
+    names and not with their pairs."""
+    def pieces(length, make):
+        """One entry of ``make(number, start, size)`` for every piece of a name of that length."""
+        cuts = [F.floor(length * i / (max_edits + 1)).cast("int") for i in range(max_edits + 2)]
+        return [make(i, cuts[i], cuts[i + 1] - cuts[i]) for i in range(max_edits + 1)]
+
+    def piece(name, length, number, start, size):
+        return F.struct(length.alias("length"), F.lit(number).alias("number"), F.substring(name, start + 1, size).alias("piece"))
+
+    folded = without_accents(strip_nbsp_lower("team"))
+    listed = dims.resolve_confederations(entries).select(F.col("team").alias("suggestion"), "confederation", folded.alias("_known"))
+    known, length = F.col("_known"), F.length("_known")
+    listed = listed.select("*", F.inline(F.array(*pieces(length, lambda *at: piece(known, length, *at)))))
+
+    unlisted = unknown_teams(results, entries).select("team", folded.alias("_name"))
+    name, probes = F.col("_name"), []
+    for longer in range(-max_edits, max_edits + 1):
+        length = F.length(name) + longer
+        for shift in range(-max_edits, max_edits + 1):
+            probes += pieces(length, lambda number, start, size: F.when(
+                (length >= 0) & (start + shift >= 0), piece(name, length, number, start + shift, size)))
+    unlisted = unlisted.select("*", F.inline(F.array_distinct(F.array_compact(F.array(*probes)))))
+
+    # An empty piece says nothing, except that of an empty name.
+    telling = (F.col("piece") != "") | ((F.col("length") == 0) & (F.col("number") == 0))
+    pairs = unlisted.where(telling).join(listed.where(telling), ["length", "number", "piece"])
+    edits = F.levenshtein("_name", "_known", max_edits)
+    allowed = F.floor(F.least(F.length("_name"), F.length("_known")) / characters_per_edit)
+    near = pairs.select("team", "suggestion", "confederation", edits.alias("edits"), allowed.alias("_allowed")).distinct()
+    near = near.where((F.col("edits") >= 0) & (F.col("edits") <= F.col("_allowed")))
+    fewest = F.min("edits").over(Window.partitionBy("team"))
+    return near.withColumn("_fewest", fewest).where("edits = _fewest").select("team", "suggestion", "confederation", "edits")

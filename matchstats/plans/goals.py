@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchstats.functions import int_lenient, parse_date, safe_ratio, strip
 from matchstats.operators.matches import join_on_match_key, real_goals
-from matchstats.sources.tables import MATCH_KEY
+from matchstats.sources.tables import GOALSCORERS_COLUMNS, MATCH_KEY
 
 
 def _players(goals: DataFrame) -> DataFrame:
@@ -241,3 +241,49 @@ def comeback_wins(results: DataFrame, goals: DataFrame) -> DataFrame:
         deficit.cast("int").alias("max_deficit"),
         minute.alias("deficit_minute"),
     ).where(F.col("max_deficit") > 0)
+
+
+def outcomes_by_lead(results: DataFrame, goals: DataFrame, last_minute: int = 90) -> DataFrame:
+    """How matches ended, by the home side's lead at each minute from 0 on.
+
+    A match takes part if its distinct goal rows agree with its final score and
+    all have a readable minute. Stoppage time belongs to the minute it follows:
+    ``45+2`` counts from minute 45 on. Repeated rows change nothing.
+
+    A match is reduced to the few spans of minutes in which its lead stayed the
+    same. Equal spans of all matches are counted before they are spread over their
+    minutes, so that step has no more rows than there are different spans."""
+    stoppage = F.regexp_extract(strip("minute"), r"^([0-9]+)[+][0-9]+\z", 1).try_cast("int")
+    side = F.when(F.col("team") == F.col("home_team"), 1).when(F.col("team") == F.col("away_team"), -1).otherwise(0)
+    minutes = (
+        goals.select(*GOALSCORERS_COLUMNS).distinct()
+        .groupBy(*MATCH_KEY, F.greatest(F.coalesce(int_lenient("minute"), stoppage), F.lit(0)).alias("minute"),
+                 (int_lenient("minute").isNull() & stoppage.isNull()).alias("unread"))
+        .agg(F.count_if(side == 1).alias("h"), F.count_if(side == -1).alias("a"), F.count_if(side == 0).alias("o"))
+    )
+    totals = minutes.groupBy(*MATCH_KEY).agg(
+        F.sum("h").alias("home_rows"), F.sum("a").alias("away_rows"), (F.max("unread") | (F.sum("o") > 0)).alias("unusable"))
+    h, a = int_lenient("home_score"), int_lenient("away_score")
+    played = results.where(h.isNotNull() & a.isNotNull()).select(*MATCH_KEY, h.alias("hs"), a.alias("as")).distinct()
+    usable = played.join(totals, MATCH_KEY, "left").where(
+        ~F.coalesce("unusable", F.lit(False))
+        & (F.coalesce("home_rows", F.lit(0)) == F.col("hs")) & (F.coalesce("away_rows", F.lit(0)) == F.col("as"))
+    ).select(*MATCH_KEY, F.signum(F.col("hs") - F.col("as")).cast("int").alias("result"))
+    kick_off = usable.select(*MATCH_KEY, "result", F.lit(-1).alias("minute"), F.lit(0).cast("long").alias("net"))
+    changes = minutes.where(F.col("minute") <= last_minute).join(usable, MATCH_KEY)
+    steps = kick_off.unionByName(changes.select(*MATCH_KEY, "result", "minute", (F.col("h") - F.col("a")).alias("net")))
+    in_match = Window.partitionBy(*MATCH_KEY).orderBy("minute")
+    spans = steps.select(
+        "result",
+        F.greatest("minute", F.lit(0)).alias("start"),
+        F.coalesce(F.lead("minute").over(in_match), F.lit(last_minute + 1)).alias("stop"),
+        F.sum("net").over(in_match.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("lead"),
+    )
+    counted = spans.where("start < stop").groupBy("result", "start", "stop", "lead").agg(F.count(F.lit(1)).alias("n"))
+    each = counted.select(F.explode(F.sequence("start", F.col("stop") - 1)).alias("minute"), "lead", "result", "n")
+
+    def ended(result: int):
+        return F.sum(F.when(F.col("result") == result, F.col("n")).otherwise(0))
+
+    return each.groupBy("minute", "lead").agg(
+        F.sum("n").alias("matches"), ended(1).alias("home_wins"), ended(0).alias("draws"), ended(-1).alias("away_wins"))

@@ -114,3 +114,27 @@ SELECT * FROM (
     WHERE c.bad = 0 AND c.hr = r.hs AND c.ar = r.aws
 ) WHERE max_deficit > 0
 """
+
+OUTCOMES_BY_LEAD_SQL = f"""
+WITH g AS (
+    SELECT DISTINCT *, coalesce({int_('minute')},
+                                TRY_CAST(regexp_extract({strip('minute')}, '^([0-9]+)[+][0-9]+$', 1) AS INTEGER)) AS m
+    FROM goalscorers
+), r AS (
+    SELECT DISTINCT date, home_team, away_team, {int_('home_score')} AS h, {int_('away_score')} AS a
+    FROM results WHERE {int_('home_score')} IS NOT NULL AND {int_('away_score')} IS NOT NULL
+), used AS (
+    SELECT r.date, r.home_team, r.away_team, h, a,
+           coalesce(list(CASE WHEN team = r.home_team THEN m END) FILTER (WHERE team = r.home_team), []) AS hm,
+           coalesce(list(m) FILTER (WHERE team = r.away_team AND team <> r.home_team), []) AS am
+    FROM r LEFT JOIN g USING (date, home_team, away_team) GROUP BY ALL
+    HAVING len(hm) = h AND len(am) = a AND count(team) = h + a AND count(m) = h + a
+), led AS (
+    SELECT CAST(minute AS INTEGER) AS minute, h, a,
+           CAST(len(list_filter(hm, lambda x: x <= minute)) - len(list_filter(am, lambda x: x <= minute)) AS INTEGER) AS lead
+    FROM used, range(91) t(minute)
+)
+SELECT minute, lead, count(*) AS matches, count(*) FILTER (WHERE h > a) AS home_wins,
+       count(*) FILTER (WHERE h = a) AS draws, count(*) FILTER (WHERE h < a) AS away_wins
+FROM led GROUP BY ALL
+"""

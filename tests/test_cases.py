@@ -4,19 +4,22 @@ odd lines and the jobs that repair or decide something. All rows are made up."""
 from __future__ import annotations
 
 import datetime
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchstats.functions import split_fields
+from matchstats.functions import split_fields, without_accents
 from matchstats.functions.text import report_line
+from matchstats.jobs import goals as goal_jobs
 from matchstats.jobs import quality, reports, streams
 from matchstats.operators.graph import bfs_hops, connected_components
 from matchstats.plans import chronicle, model
-from matchstats.plans.finals import tournament_winners
+from matchstats.plans.confederations import team_name_suggestions
+from matchstats.plans.finals import edition_summaries, tournament_winners
 from matchstats.sources import ingest
 from matchstats.sources.files import input_id, read_exports, replace_output, work_path
-from matchstats.sources.tables import GOALSCORERS_COLUMNS, RESULTS_COLUMNS
+from matchstats.sources.tables import GOALSCORERS_COLUMNS, RESULTS_COLUMNS, read_confederation_entries
 
 RESULTS = ", ".join(f"{c} string" for c in RESULTS_COLUMNS)
 GOALS = ", ".join(f"{c} string" for c in GOALSCORERS_COLUMNS)
@@ -197,3 +200,78 @@ def test_exports_are_read_by_the_header_of_each_file(spark, tmp_path):
 def test_report_rows_become_text(spark):
     report = spark.sql("SELECT 'A' AS team, DATE '2020-01-02' AS day, 33.3D AS share, 0D AS none, CAST(NULL AS INT) AS year, 7L AS n")
     assert report.select(report_line(report)).first()[0] == "A,2020-01-02,33.3,0.0,,7"
+
+
+def test_edition_summaries(spark):
+    def goal(date, home, away, team, scorer, own="FALSE"):
+        return (date, home, away, team, scorer, "10", own, "FALSE")
+
+    columns = ("edition_id long, match_no long, tournament string, season long, stage string, date string, "
+               "home_team string, away_team string, home_penalties string, away_penalties string")
+    stages = [(1, 1, "Old name", 1999, "Group", "d1", "A", "B", None, None), (1, 2, "Cup", 2000, "Group", "d1", "A", "B", None, None),
+              (1, 3, "Cup", 2000, "Final", "d2", "A", "C", None, None), (2, 1, "Cup", 2004, "Group", "d3", "A", "C", None, None)]
+    results = [_match("d1", "A", "B", "2", "1")] * 2 + [_match("d2", "A", "C", "0", "1"), _match("d3", "A", "C", "1", "0"), _match("d3", "A", "C", "1", "1")]
+    goals = [goal("d1", "A", "B", "A", "Zoe "), goal("d1", "A", "B", "B", "Ann"), goal("d1", "A", "B", "A", "Own", "TRUE"),
+             goal("d2", "A", "C", "C", " "), goal("d9", "A", "C", "C", "Ann")]
+    tables = [spark.createDataFrame(stages, columns), spark.createDataFrame(results, RESULTS), spark.createDataFrame(goals, GOALS)]
+    found = {r["edition_id"]: tuple(r)[1:] for r in edition_summaries(*tables).collect()}
+    assert found == {1: ("Cup", 2000, 2, 2, 4, "C", ["Ann", "Zoe"], 1), 2: ("Cup", 2004, 1, 0, 0, None, [], 0)}
+
+
+def _edits(a, b):
+    """Edit distance, one row of the table at a time."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _folded(name):
+    bare = name.strip("".join(map(chr, range(33))) + "\u00a0").lower()
+    return "".join(c for c in unicodedata.normalize("NFD", bare) if not unicodedata.category(c).startswith("M"))
+
+
+def _suggested(unlisted, listed):
+    """All pairs of names compared."""
+    for name in unlisted:
+        near = [(_edits(_folded(name), _folded(other)), other) for other in listed]
+        near = [(n, other) for n, other in near if n <= min(2, len(_folded(name)) // 5, len(_folded(other)) // 5)]
+        yield from ((name, other, n) for n, other in near if n == min(near)[0])
+
+
+def test_name_suggestions_equal_a_comparison_of_all_pairs(spark):
+    listed = ["Peru", "Chile", "Côte d'Ivoire", "Curaçao", "Czech Republic", "Slovakia", "Slovenia", "Northern Ireland", "a", "\u00a0", "Réunion", "Sint Maarten"]
+    unlisted = ["peru\u00a0", "Perv", "Chle", "Chille", "Cote d'Ivoire", "Cote dIvoir", "curacao", "CURACAOO", "zech Republi", "Slovekia", "Slovnia",
+                "Slovvenia", "Norhtern Ireland", "NorthernIreland!", "A", "b", "\u00a0\u00a0", "Re\u0301union", "Saint Marten", "Saint Martin", "x" * 3000]
+    results = spark.createDataFrame([_match("d", name, "Peru", "1", "0") for name in unlisted * 2], RESULTS)
+    entries = spark.createDataFrame([(i, "C", name) for i, name in enumerate(listed)], "seq long, confederation string, team string")
+    found = team_name_suggestions(results, entries).select("team", "suggestion", "edits").collect()
+    assert sorted(map(tuple, found)) == sorted(_suggested(unlisted, listed))
+
+
+def test_name_suggestions_on_the_tables(spark, sf001):
+    unlisted = [r["team"] for r in goal_jobs.unknown_teams(spark, sf001).collect()]
+    listed = {r["team"] for r in goal_jobs.confederation_dimension(spark, sf001).select("team").collect()}
+    found = goal_jobs.team_name_suggestions(spark, sf001).select("team", "suggestion", "edits").collect()
+    assert sorted(map(tuple, found)) == sorted(_suggested(unlisted, listed))
+
+
+def test_accents_go_and_other_letters_stay(spark):
+    row = spark.createDataFrame([("Ångström São e\u0301 ǖ ø ß Ω 한",)], "v string").select(without_accents("v")).first()
+    assert row[0] == "Angstrom Sao e u ø ß Ω 한"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_report_changes_are_those_of_a_merged_table(spark, folder, request, tmp_path):
+    data = request.getfixturevalue(folder)
+    quality.results_upsert(spark, data).select(*RESULTS_COLUMNS).write.parquet(f"{tmp_path}/results.parquet")
+    goals, entries = reports.read_goalscorers(spark, data), read_confederation_entries(spark, data)
+    lines = [{}, {}]
+    for count, where in zip(lines, (data, str(tmp_path))):
+        for r in reports.reports_from_exports(reports.read_results(spark, where), goals, entries).collect():
+            count[tuple(r)] = count.get(tuple(r), 0) + 1
+    changed = {(*key, lines[0].get(key, 0), lines[1].get(key, 0)) for key in lines[0].keys() | lines[1].keys()}
+    found = [tuple(r) for r in reports.report_changes(spark, data).collect()]
+    assert len(found) == len(set(found)) and set(found) == {r for r in changed if r[2] != r[3]}
