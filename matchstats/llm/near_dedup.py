@@ -6,7 +6,8 @@ in a document is its number of occurrences times the mean inverse document
 frequency of its words, counted over all documents. Improved consistent weighted
 sampling (Ioffe, 2010) draws samples that two documents share with a probability
 equal to that similarity. Documents that share a band of samples are candidates,
-and every link is checked on the complete weighted sets.
+and every link is checked on the complete sets with their exact weights; only the
+sampling, which needs them roughly, gives all rare words the same one.
 
 Defined cases: words are lower-cased and parted by white space; a document with
 fewer than five words has one run; NULL and texts without words are alone in
@@ -30,21 +31,18 @@ from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, rea
 
 WORDS = 5
 SIMILARITY = 0.8
-BAND_ROWS = 3
+BAND_ROWS = 5
 RECALL = 0.9995
-# Words in fewer than one of this many documents share the largest weight, so the
-# table of word weights has at most this many times the mean words of a document.
+# Words in at least one of this many documents are frequent. Their counts are known to
+# every task, at most this many times the mean words of a document; others are joined.
 RAREST = 1000
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = mix(np.arange(1, 1025, dtype=np.uint64))
 
 
-def word_weights(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and weights (1 + ln(documents / documents with the word)) of
-    the frequent words of ``words (doc_id, words)``. A last entry holds the
-    weight of all rarer words."""
-    total = max(1, words.count())
+def document_counts(words: DataFrame) -> DataFrame:
+    """``(word, count)``: in how many rows of ``words (doc_id, words)`` each word stands."""
 
     def in_documents(batches):
         for batch in slices(batches, "words"):
@@ -54,15 +52,62 @@ def word_weights(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             word, count = np.unique(each, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count)], ["word", "count"])
 
-    counts = words.select("words").mapInArrow(in_documents, "word int, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = counts.where(F.col("count") >= total / RAREST).toPandas().sort_values("word")
-    weight = 1 + np.log(total / frequent["count"].to_numpy(np.float64))
-    return frequent["word"].to_numpy(np.int32), np.append(weight, 1 + np.log(min(total, RAREST)))
+    counts = words.select("words").mapInArrow(in_documents, "word int, count long")
+    return keep(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
-def weighted_runs(column: pa.Array, weights: tuple[np.ndarray, np.ndarray]):
-    """For each text of a column: its distinct runs of words and their weights."""
-    words, offsets = flat_words(column)
+def inverse_frequency(word: np.ndarray, count: np.ndarray, total: int, other: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted words and their weights, 1 + ln(documents / documents with the word).
+    A last weight is that of all words not listed, which stand in ``other`` documents."""
+    order = np.argsort(word)
+    return word[order], 1 + np.log(total / np.append(count[order], other).astype(np.float64))
+
+
+def with_rare_counts(lists: DataFrame, counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``lists (doc_id, words)`` with the document counts of their rare words behind
+    the words of each: the words counted, their counts and how many they are. Words of
+    one document alone, most of all words, are left out.
+
+    Only rare words are joined, so no word brings a large share of the rows."""
+
+    def rare_words(batches):
+        for batch in slices(batches, "words"):
+            found, offsets = flat_words(batch.column("words"))
+            owner = np.repeat(np.arange(batch.num_rows, dtype=np.int64) << 32, np.diff(offsets))
+            each = np.unique(owner + found.view(np.uint32))
+            word = each.astype(np.uint32).view(np.int32)
+            rare = ~np.isin(word, frequent)
+            doc = batch.column("doc_id").take(pa.array(each[rare] >> 32))
+            yield pa.RecordBatch.from_arrays([doc, pa.array(word[rare])], ["doc_id", "word"])
+
+    def append(batches):
+        for batch in slices(batches, "words"):
+            rows = zip(batch.column("words").to_pylist(), batch.column("rare").to_pylist(), batch.column("counts").to_pylist())
+            joined = [words + np.array([*(rare or []), *(n or []), len(rare or [])], np.int32).tobytes() for words, rare, n in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(joined, pa.binary())], ["doc_id", "words"])
+
+    owned = lists.mapInArrow(rare_words, "doc_id long, word int").join(counts.where("count > 1"), "word")
+    found = owned.groupBy("doc_id").agg(F.collect_list(F.struct("word", F.col("count").cast("int").alias("count"))).alias("r"))
+    both = lists.join(found, "doc_id", "left").select("doc_id", "words", F.col("r.word").alias("rare"), F.col("r.count").alias("counts"))
+    return both.mapInArrow(append, "doc_id long, words binary")
+
+
+def split_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """From the lists of :func:`with_rare_counts`: all words, the offset of each list,
+    the rare words and their counts."""
+    values, ends = flat_words(column)
+    words, rare, counts = [], [], []
+    for start, stop in zip(ends[:-1], ends[1:] - 1):
+        n = int(values[stop])
+        words.append(values[start : stop - 2 * n])
+        rare.append(values[stop - 2 * n : stop - n])
+        counts.append(values[stop - n : stop])
+    rare, first = np.unique(np.concatenate(rare), return_index=True)
+    return np.concatenate(words), np.cumsum([0, *map(len, words)]), rare, np.concatenate(counts)[first]
+
+
+def weighted_runs(words: np.ndarray, offsets: np.ndarray, weights: tuple[np.ndarray, np.ndarray]):
+    """For each text of a flat list of words: its distinct runs of words and their weights."""
     known, weight = weights
     place = np.searchsorted(known, words)
     known = np.append(known, 0)
@@ -133,11 +178,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     smallest ``doc_id`` of the group, and that document is kept."""
     bands = bands_for(threshold, BAND_ROWS, RECALL)
     words = keep(word_lists(docs.select("doc_id", "text")), "words")
-    weights = word_weights(words)
+    total, counts = max(1, words.count()), document_counts(words)
+    common = F.col("count") >= total / RAREST
+    frequent = counts.where(common).toPandas()
+    frequent = frequent["word"].to_numpy(np.int32), frequent["count"].to_numpy(np.int64)
+    rough = inverse_frequency(*frequent, total, max(1, total / RAREST))
 
     def sketch(batches):
         for batch in slices(batches, "words"):
-            sets = list(weighted_runs(batch.column("words"), weights))
+            sets = list(weighted_runs(*flat_words(batch.column("words")), rough))
             if sets:
                 ends = np.cumsum([0, *(len(runs) for runs, _ in sets)])
                 drawn = samples(*(np.concatenate(x) for x in zip(*sets)), ends, bands * BAND_ROWS)
@@ -150,14 +199,23 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     texts = keep(texts, "texts")
     buckets = texts.select(F.explode("bands").alias("bucket"), "node")
 
+    def exact_runs(column):
+        found, offsets, *rare = split_counts(column)
+        return weighted_runs(found, offsets, inverse_frequency(*map(np.append, frequent, rare), total, 1))
+
     def check(batches):
-        for batch, sets in read_pairs(batches, lambda column: weighted_runs(column, weights)):
+        for batch, sets in read_pairs(batches, exact_runs):
             held = np.array([similarity(x, y) >= threshold for x, y in sets], bool)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(held))
 
+    candidates = []
+
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = keep(words.join(small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "word-lists")
+        if not candidates:  # the first pairs hold every text that later ones do
+            lists = keep(words.join(small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "word-lists")
+            candidates.append(keep(with_rare_counts(lists, counts.where(~common), frequent[0]), "counted-lists"))
+        sets = candidates[0].join(small(wanted), "doc_id", "left_semi")
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         return both.mapInArrow(check, "a long, b long")
 

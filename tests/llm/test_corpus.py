@@ -4,9 +4,12 @@ and an empty table, each against a direct computation."""
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +64,32 @@ def test_near_duplicates(spark, texts):
     assert near_dedup.near_duplicate_groups(_docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "RAREST", 8)  # so that a small corpus has rare words too
+    draw = random.Random(5)
+    texts = []
+    for _ in range(12):
+        first = [f"w{int(draw.paretovariate(0.6)) % 5000}" for _ in range(draw.choice([4, 60, 150]))]
+        for _ in range(8):
+            texts.append(" ".join(w if draw.random() > 0.012 else f"w{draw.randrange(5000)}" for w in first))
+    total, words = len(texts), [t.split() for t in texts]
+    seen = Counter(w for text in words for w in set(text))
+
+    def weights(text):
+        runs = Counter(tuple(text[i : i + 5]) for i in range(max(1, len(text) - 4)))
+        return {run: n * sum(1 + math.log(total / seen[w]) for w in run) / len(run) for run, n in runs.items()}
+
+    sets, group = [weights(text) for text in words], list(range(total))
+    for a, b in itertools.combinations(range(total), 2):
+        low = sum(min(v, sets[b].get(run, 0)) for run, v in sets[a].items())
+        if low >= 0.8 * (sum(sets[a].values()) + sum(sets[b].values()) - low) and group[a] != group[b]:
+            least, other = sorted((group[a], group[b]))
+            group = [least if g == other else g for g in group]
+    found = {r["doc_id"]: r["group_id"] for r in near_dedup.near_duplicate_groups(_docs(spark, texts)).collect()}
+    assert 12 < len(set(group)) < total
+    assert found == dict(enumerate(group))
+
+
 def test_hashed_words_follow_the_words():
     texts = ["Ab cd  ab", None, "", " x", "x y\tz\n", "ab", "Ünder\xa0x ÜNDER"]
     words, offsets = hash_words(pa.array(["before", *texts]).slice(1))
