@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from matchstats.llm.common import keep, small
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, read_pairs, shingle, slices, word_lists
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, read_pairs, run_rows, shingle, slices, word_lists
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -219,7 +219,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         return both.mapInArrow(check, "a long, b long")
 
-    groups = group_candidates(buckets, verify)
+    def weigh(batches):
+        for batch in slices(batches, "words"):
+            yield run_rows(batch.column("doc_id"), exact_runs(batch.column("words")))
+
+    def runs_of(nodes: DataFrame) -> DataFrame:
+        sets = candidates[0].join(small(nodes.toDF("doc_id")), "doc_id", "left_semi")
+        return keep(sets.mapInArrow(weigh, "node long, run long, weight float"), "runs")
+
+    groups = group_candidates(buckets, verify, runs_of, threshold)
     label = texts.join(small(groups), "node", "left").select("copy", F.coalesce("component", "node").alias("group_id"))
     labelled = sketched.select("doc_id", "copy").join(label, "copy").groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
     moved = keep(labelled.where("group_id <> doc_id"), "moved")

@@ -126,6 +126,15 @@ def read_pairs(batches, read, remembered: int = 8_000_000):
         yield batch, [(known[a], known[b]) for a, b in zip(*pairs)]
 
 
+def run_rows(nodes: pa.Array, sets) -> pa.RecordBatch:
+    """``(node, run, weight)`` for every run of the weighted sets of ``nodes``."""
+    sets = list(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(runs) for runs, _ in sets])
+    runs, weights = (np.concatenate([np.zeros(0, kind), *each]) for kind, each in zip((np.uint64, np.float32), zip(*sets)))
+    columns = [nodes.take(pa.array(owner)), pa.array(runs.view(np.int64)), pa.array(weights.astype(np.float32))]
+    return pa.RecordBatch.from_arrays(columns, ["node", "run", "weight"])
+
+
 def band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key for each band of ``rows`` columns; equal bands have equal keys."""
     texts, columns = minima.shape

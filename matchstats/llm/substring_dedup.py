@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from matchstats.llm.common import keep, small
 from matchstats.llm.links import bands_for, group_candidates
-from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, read_pairs, shingle, slices, word_lists
+from matchstats.llm.shingles import band_keys, flat_words, list_column, mix, read_pairs, run_rows, shingle, slices, word_lists
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -85,14 +85,23 @@ def near_copies(lines: DataFrame, threshold: float) -> DataFrame:
                 held.append(common >= threshold * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(held, pa.bool_()))
 
+    def weigh(batches):
+        for batch in slices(batches, "words"):
+            yield run_rows(batch.column("node"), [(runs, np.ones(len(runs))) for runs in run_sets(batch.column("words"))])
+
+    def lists_of(nodes: DataFrame) -> DataFrame:
+        sets = lines.join(small(nodes), "node", "left_semi").groupBy("node").agg(F.first("words").alias("words"))
+        return keep(sets, "word-lists")
+
+    def runs_of(nodes: DataFrame) -> DataFrame:
+        return keep(lists_of(nodes).mapInArrow(weigh, "node long, run long, weight float"), "runs")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = lines.join(small(wanted), "node", "left_semi").groupBy("node").agg(F.first("words").alias("words"))
-        sets = keep(sets, "word-lists")
+        sets = lists_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").mapInArrow(check, "a long, b long")
 
     sketched = lines.where(F.length("words") >= 4 * least).mapInArrow(sketch, "node long, bands array<long>")
-    return group_candidates(sketched.select(F.explode("bands").alias("bucket"), "node"), verify)
+    return group_candidates(sketched.select(F.explode("bands").alias("bucket"), "node"), verify, runs_of, threshold)
 
 
 def _over(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
