@@ -125,6 +125,23 @@ def windows_of(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
     return places, _over(single, size, _chain)[places].view(np.int64), marks[places].view(np.int64)
 
 
+def stretches_of(
+    row: np.ndarray, places: np.ndarray, marks: np.ndarray, hashes: np.ndarray, longest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of windows start, and a hash of the windows of each. A stretch
+    has neighbouring windows of one text with one mark, ``longest`` at most, so texts
+    that share a passage have the same stretches in it, but for the first and last."""
+    each = np.arange(len(row))
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (places[1:] != places[:-1] + 1) | (marks[1:] != marks[:-1])
+    new |= (each - np.maximum.accumulate(np.where(new, each, 0))) % longest == 0
+    first = np.flatnonzero(new)
+    if not len(first):
+        return first, np.zeros(0, np.int64)
+    order = (each - np.repeat(first, np.diff(first, append=len(row)))).astype(np.uint64)
+    return first, np.add.reduceat(mix(hashes.view(np.uint64) + order * _SEEDS[1]), first).view(np.int64)
+
+
 def _chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * _SEEDS[0] + second)
 
@@ -153,29 +170,45 @@ def equal_runs(docs: DataFrame, least_words: int) -> DataFrame:
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
             for a, b, known in zip(ends[:-1], ends[1:], batch.column("marks")):
                 shared[a:b] = np.isin(marks[a:b], known.values.to_numpy())
-            row, places = row[shared], places[shared]
-            ids = batch.column("doc_id").take(pa.array(row))
-            at = pa.array((places - offsets[row]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[shared]), ids, at], ["window", "doc_id", "at"])
+            row, places, marks, hashes = row[shared], places[shared], marks[shared], hashes[shared]
+            first, keys = stretches_of(row, places, marks, hashes, least_words)
+            ids = batch.column("doc_id").take(pa.array(row[first]))
+            at = pa.array((places - offsets[row])[first].astype(np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(row)).astype(np.int32)), pa.array(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), ids, at, lists], ["stretch", "doc_id", "at", "windows"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     marks = keep(texts.mapInArrow(mark, f"doc_id {kind}, mark long"), "marks")
     common = marks.groupBy("mark").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("mark")
     common = keep(common, "common-marks")
     known = marks.join(small(common), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    windows = keep(texts.join(known, "doc_id").mapInArrow(compare, f"window long, doc_id {kind}, at int"), "windows")
+    found = texts.join(known, "doc_id").mapInArrow(compare, f"stretch long, doc_id {kind}, at int, windows array<long>")
+    stretches = keep(found, "stretches")
+    different = stretches.groupBy("stretch").agg(
+        F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc"), F.first("windows").alias("windows")
+    )
+    windows = keep(different, "different-stretches").select("stretch", "first", "last_doc", F.posexplode("windows").alias("i", "window"))
 
     # A passage is a run of windows that stand nowhere earlier.
-    firsts = windows.groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc"))
-    firsts = firsts.where("first.doc_id < last_doc").select("window", F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_at"))
+    earliest = F.min(F.struct("first.doc_id", (F.col("first.at") + F.col("i")).alias("at"))).alias("first")
+    firsts = windows.groupBy("window").agg(earliest, F.max("last_doc").alias("last_doc")).where("first.doc_id < last_doc")
+    firsts = firsts.select("window", F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_at"))
     in_first = Window.partitionBy("first_doc_id").orderBy("first_at")
     firsts = firsts.withColumn("run", F.col("first_at") - F.row_number().over(in_first))
     firsts = keep(firsts.select("window", "first_doc_id", "first_at", F.xxhash64("first_doc_id", "run").alias("passage_id")), "first-windows")
-    placed = windows.join(small(firsts), "window")
-    placed = placed.withColumn("removed", (F.col("first_doc_id") != F.col("doc_id")) | (F.col("first_at") != F.col("at")))
+
+    # Windows of a stretch that follow each other in their passage too are one part of it.
+    origin = (F.col("first_at") - F.col("i")).alias("origin")
+    parts = windows.join(small(firsts), "window").groupBy("stretch", "passage_id", "first_doc_id", origin)
+    parts = keep(parts.agg(F.min("i").alias("i"), F.max("i").alias("j")), "parts")
+    placed = stretches.select("stretch", "doc_id", "at").join(small(parts), "stretch")
+    placed = placed.withColumn("removed", (F.col("first_doc_id") != F.col("doc_id")) | (F.col("origin") != F.col("at")))
+    placed = placed.withColumn("start", F.col("at") + F.col("i")).withColumn("stop", F.col("at") + F.col("j") + 1)
     key = ["doc_id", "passage_id", "first_doc_id", "removed"]
-    placed = placed.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*key).orderBy("at")))
-    runs = placed.groupBy(*key, "run").agg(F.min("at").alias("start"), (F.max("at") + least_words).alias("stop"))
+    in_text = Window.partitionBy(*key).orderBy("start")
+    apart = F.coalesce(F.col("start") > F.lag("stop").over(in_text), F.lit(True)).cast("int")
+    placed = placed.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_text))
+    runs = placed.groupBy(*key, "run").agg(F.min("start").alias("start"), (F.max("stop") + least_words - 1).alias("stop"))
     return runs.select("doc_id", "start", "stop", "passage_id", "first_doc_id", "removed")
 
 
