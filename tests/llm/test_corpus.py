@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchstats.llm import (
-    exact_dedup, html_text, language, mixing, near_dedup, packing, secrets, substring_dedup, vector_dedup, warc,
+    exact_dedup, html_text, language, links, mixing, near_dedup, packing, secrets, substring_dedup, vector_dedup, warc,
 )
 from matchstats.llm.shingles import hash_words
 
@@ -64,8 +64,12 @@ def test_near_duplicates(spark, texts):
     assert near_dedup.near_duplicate_groups(_docs(spark, [])).count() == 0
 
 
-def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("few_pairs", [True, False])
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, few_pairs):
     monkeypatch.setattr(near_dedup, "RAREST", 8)  # so that a small corpus has rare words too
+    if not few_pairs:  # one round of hubs, then only pairs whose shared runs allow a link
+        monkeypatch.setattr(links, "PAIRS_PER_NODE", 0)
+        monkeypatch.setattr(links, "HUB_ROUNDS", 1)
     draw = random.Random(5)
     texts = []
     for _ in range(12):
@@ -90,6 +94,13 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert found == dict(enumerate(group))
 
 
+def test_nodes_with_too_many_runs_of_their_own_leave(spark):
+    sets = {1: range(10), 2: range(1, 11), 3: [*range(7), 20, 21, 22], 4: [30], 5: []}
+    rows = [(node, run, 2.0) for node, runs in sets.items() for run in runs]
+    able = links.shared_weights(spark.createDataFrame(rows, "node long, run long, weight float"), 0.8)
+    assert {tuple(r) for r in able.collect()} == {(1, 20.0, 18.0), (2, 20.0, 18.0)}
+
+
 def test_hashed_words_follow_the_words():
     texts = ["Ab cd  ab", None, "", " x", "x y\tz\n", "ab", "Ünder\xa0x ÜNDER"]
     words, offsets = hash_words(pa.array(["before", *texts]).slice(1))
