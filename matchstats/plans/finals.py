@@ -42,9 +42,10 @@ def edition_summaries(stages: DataFrame, results: DataFrame, goals: DataFrame) -
     goals don't count. An edition without goal rows has an empty list.
 
     Scores and goals are reduced to one row per match, or per match and player,
-    before they meet the editions."""
+    before they meet the editions. Only goals of the editions' matches are counted.
+    The list of matches grows with the number of editions and is never broadcast."""
     named = stages.groupBy("edition_id").agg(F.max_by(F.struct("tournament", "season"), "match_no").alias("e"))
-    fixtures = stages.select("edition_id", *MATCH_KEY).distinct()
+    fixtures = stages.select("edition_id", *MATCH_KEY).distinct().hint("merge")
     home, away = int_lenient("home_score"), int_lenient("away_score")
     score = F.struct(home.alias("home"), away.alias("away"))
     scores = results.where(home.isNotNull() & away.isNotNull()).groupBy(*MATCH_KEY).agg(
@@ -55,7 +56,8 @@ def edition_summaries(stages: DataFrame, results: DataFrame, goals: DataFrame) -
         F.count("_goals").alias("with_score"),
         F.coalesce(F.sum("_goals"), F.lit(0)).alias("goals"),
     )
-    players = fixtures.join(hat_tricks(goals, min_goals=1), MATCH_KEY).groupBy("edition_id", "team", "scorer").agg(
+    theirs = goals.join(fixtures.select(*MATCH_KEY).hint("merge"), MATCH_KEY, "left_semi")
+    players = fixtures.join(hat_tricks(theirs, min_goals=1), MATCH_KEY).groupBy("edition_id", "team", "scorer").agg(
         F.sum("goals").alias("n"))
     most = players.groupBy("edition_id").agg(F.max("n").alias("n"))
     top = players.join(most, ["edition_id", "n"]).groupBy("edition_id").agg(

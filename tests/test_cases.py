@@ -4,6 +4,7 @@ odd lines and the jobs that repair or decide something. All rows are made up."""
 from __future__ import annotations
 
 import datetime
+import re
 import unicodedata
 
 import pytest
@@ -218,6 +219,16 @@ def test_edition_summaries(spark):
     assert found == {1: ("Cup", 2000, 2, 2, 4, "C", ["Ann", "Zoe"], 1), 2: ("Cup", 2004, 1, 0, 0, None, [], 0)}
 
 
+def test_matches_of_editions_are_not_broadcast(spark, capsys):
+    stages = "edition_id long, match_no long, tournament string, season long, stage string, date string, home_team string, away_team string, home_penalties string, away_penalties string"
+    tables = [spark.createDataFrame([], schema) for schema in (
+        stages, *(", ".join(f"{c} string" for c in columns) for columns in (RESULTS_COLUMNS, GOALSCORERS_COLUMNS)))]
+    edition_summaries(*(t.where(F.rand() >= 0) for t in tables)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [date#" in plan
+    assert not re.search(r"BroadcastHashJoin \[date#.*\], Inner", plan)
+
+
 def _edits(a, b):
     """Edit distance, one row of the table at a time."""
     row = list(range(len(b) + 1))
