@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,21 @@ def test_a_hot_group_of_copies_is_numbered_and_run_correctly(spark):
     assert {r["seq"]: (r["date"], r["opponent"], r["gf"], r["ok"], r["fails"]) for r in numbered} == expected
     got = runs(df, "team", "date", ["opponent", "gf", "ok"], succeeds=F.col("ok")).collect()
     assert sorted(tuple(r) for r in got) == sorted(_brute_runs(rows))
+
+
+def test_rows_are_shuffled_by_key_and_year_only(timeline, capsys):
+    _, df = timeline
+    runs(df, "team", "date", ["opponent", "gf", "ok"], succeeds=F.col("ok")).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(team#\d+, _year#", plan)
+    assert not re.search(r"hashpartitioning\(team#\d+, date#", plan)
+
+
+def test_runs_reach_over_the_turn_of_the_year(spark):
+    # Made-up timeline: a run of three years, its breaker first in a year, and failures in a row.
+    days = [("2001-12-30", False), ("2001-12-31", True), ("2002-05-01", True), ("2003-01-01", True), ("2004-01-01", False),
+            ("2004-01-02", False), ("2005-01-01", False), ("2005-01-02", True)]
+    rows = [("a", datetime.date.fromisoformat(day), f"o{i}", 0, ok) for i, (day, ok) in enumerate(days)]
+    df = spark.createDataFrame(rows, "team string, date date, opponent string, gf int, ok boolean")
+    got = runs(df, "team", "date", ["opponent", "gf", "ok"], succeeds=F.col("ok")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(_brute_runs(rows))
