@@ -19,6 +19,7 @@ from matchstats.plans import chronicle, model
 from matchstats.plans.confederations import team_name_suggestions
 from matchstats.plans.finals import edition_summaries, tournament_winners
 from matchstats.plans.goals import hat_tricks
+from matchstats.plans.quality import duplicate_goal_rows
 from matchstats.sources import ingest
 from matchstats.sources.files import input_id, read_exports, replace_output, work_path
 from matchstats.sources.tables import GOALSCORERS_COLUMNS, RESULTS_COLUMNS, read_confederation_entries
@@ -230,7 +231,7 @@ def test_matches_of_editions_are_not_broadcast(spark, capsys):
     assert not re.search(r"BroadcastHashJoin \[date#.*\], Inner", plan)
 
 
-@pytest.mark.parametrize("query", [hat_tricks])
+@pytest.mark.parametrize("query", [hat_tricks, duplicate_goal_rows])
 def test_goals_are_counted_after_their_shuffle(spark, query, capsys):
     rows = [("2001-01-01", "a", "b", "a", "x", str(i % 3), "FALSE", "FALSE") for i in range(4)]
     found = query(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in GOALSCORERS_COLUMNS)))
