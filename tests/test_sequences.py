@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from matchstats.operators import sequences
 from matchstats.operators.sequences import longest_run_per_key, number_rows, rolling_sum, runs
 
 
@@ -151,3 +152,10 @@ def test_runs_reach_over_the_turn_of_the_year(spark):
     df = spark.createDataFrame(rows, "team string, date date, opponent string, gf int, ok boolean")
     got = runs(df, "team", "date", ["opponent", "gf", "ok"], succeeds=F.col("ok")).collect()
     assert sorted(tuple(r) for r in got) == sorted(_brute_runs(rows))
+
+
+def test_larger_tables_are_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_PART", 100)
+    df = spark.createDataFrame(_rows(3), "team string, date date, opponent string, ga int, ok boolean")
+    plan = number_rows(df, "team", "date", ["opponent"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(team#\d+, _year#\d+, 31\)", plan)
