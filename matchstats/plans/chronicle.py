@@ -8,12 +8,14 @@ windows that look back hold no more rows than the calendar has days.
 
 from __future__ import annotations
 
+import functools
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchstats.functions import int_lenient, parse_date, strip
-from matchstats.operators.graph import global_rank
-from matchstats.operators.sequences import number_rows
+from matchstats.operators.sequences import parts_for
 from matchstats.plans.records import rolling_form
 from matchstats.sources import feed
 
@@ -92,41 +94,89 @@ def fixture_previews(results: DataFrame) -> DataFrame:
         F.when(own, F.col("two_wins")).otherwise(F.col("one_wins")).alias("away_wins"), "last_meeting")
 
 
+def _heirs(batches):
+    """For each year, who holds the title at its end if a team holds it at its start
+    (None: nobody yet). Teams that would keep it are left out.
+
+    ``firsts`` has the teams whose title each team holds by now; when a team loses,
+    they all go to the winner."""
+    year, firsts = None, {}
+
+    def changed():
+        rows = [(year, first, heir) for heir, all_ in firsts.items() for first in all_ if first != heir]
+        return pa.RecordBatch.from_pylist([dict(zip(_HEIRS.names, r)) for r in rows], _HEIRS)
+
+    for batch in batches:
+        for this, winner, loser in zip(*(c.to_pylist() for c in batch.columns)):
+            if this != year:
+                yield changed()
+                year, firsts = this, {winner: [winner, None]}
+            lost, won = firsts.get(loser, [loser]), firsts.get(winner, [winner])
+            small, large = sorted((lost, won), key=len)
+            large.extend(small)
+            firsts[loser], firsts[winner] = [], large
+    yield changed()
+
+
+def _reigns(entering, batches):
+    """The reigns of each year, numbered from its start, where the holder that
+    ``entering`` names for it has number 0."""
+    year, found, reign = None, [], None
+
+    def taken():
+        rows = [r for r in (*found, reign) if r and r[2] is not None]
+        return pa.RecordBatch.from_pylist([dict(zip(_REIGNS.names, r)) for r in rows], _REIGNS)
+
+    for batch in batches:
+        for this, date, home, away, lead in zip(*(c.to_pylist() for c in batch.columns)):
+            if this != year:
+                yield taken()
+                year, found, reign = this, [], [this, 0, entering[this], None, 0, None, None]
+            holder = reign[2]
+            winner = home if lead > 0 else away
+            if lead and (holder is None or holder == (away if lead > 0 else home)):
+                reign[5:] = date, winner
+                found.append(reign)
+                reign = [year, reign[1] + 1, winner, date, 0, None, None]
+            elif holder in (home, away):
+                reign[4] += 1
+    yield taken()
+
+
+_HEIRS = pa.schema([("year", pa.int32()), ("first", pa.string()), ("heir", pa.string())])
+_REIGNS = pa.schema([("year", pa.int32()), ("n", pa.int64()), ("team", pa.string()), ("start_date", pa.date32()),
+                     ("defences", pa.int64()), ("end_date", pa.date32()), ("lost_to", pa.string())])
+
+
 def lineal_title_reigns(results: DataFrame) -> DataFrame:
     """The reigns of the unofficial champions: the winner of the first decided match
     holds the title until it loses, and whoever beats it takes over.
 
-    Each win could start a reign, which the winner's next defeat would end: its
-    defeats are numbered, so that defeat is found by its number. The true reigns are
-    the chain of these links from the first win. Every round of pointer jumping
-    doubles the part of the chain that is known and the length of the links."""
+    Years are followed side by side, in two passes over the matches. The first finds
+    where the title would end up in each year from every team that could hold it. From
+    that, the true holder at the start of each year is looked up year by year, and the
+    second pass follows only that one. A reign over several years is then put together."""
     order = ["date", "home_team", "away_team", "home_score", "away_score"]
     matches = _typed(results).where("home_score IS NOT NULL AND away_score IS NOT NULL AND home_team <> away_team")
-    matches = global_rank(matches, order, "match")
-    sides = F.array(*(F.struct(
-        F.col(f"{own}_team").alias("team"), F.col(f"{other}_team").alias("opponent"),
-        F.signum(F.col(f"{own}_score") - F.col(f"{other}_score")).cast("int").alias("lead"),
-    ) for own, other in (("home", "away"), ("away", "home"))))
-    rows = matches.select("date", "match", F.inline(sides)).withColumn("unbeaten", F.col("lead") >= 0)
-    rows = number_rows(rows, "team", "date", ["match"], flag="unbeaten", fails_col="defeats").checkpoint()
-
-    defeats = rows.where("NOT unbeaten").select(
-        "team", "defeats", F.col("match").alias("next"), F.col("seq").alias("end_seq"), F.col("date").alias("end_date"), F.col("opponent").alias("lost_to"))
-    wins = rows.where("lead > 0").join(defeats, ["team", "defeats"], "left")
-    wins = wins.select("match", "team", "date", "seq", "next", "end_seq", "end_date", "lost_to").checkpoint()
-
-    links = wins.where("next IS NOT NULL").select("match", "next")
-    chain, length = wins.agg(F.min("match").alias("match")).where("match IS NOT NULL").withColumn("reign", F.lit(1).cast("long")).checkpoint(), 1
-    while True:
-        further = chain.join(links, "match").select(F.col("next").alias("match"), (F.col("reign") + length).alias("reign")).checkpoint()
-        if further.isEmpty():
-            break
-        chain, length = chain.unionByName(further), 2 * length
-        links = links.join(links.toDF("next", "after"), "next").select("match", F.col("after").alias("next")).checkpoint()
-
-    reigns = wins.join(chain, "match")
-    # The present holder has defended it in all of its later matches.
-    total = rows.join(reigns.where("next IS NULL").select("team"), "team", "left_semi").groupBy("team").agg((F.max("seq") + 1).alias("after_last"))
-    return reigns.join(total, "team", "left").select(
-        "reign", "team", F.col("date").alias("start_date"), (F.coalesce("end_seq", "after_last") - F.col("seq") - 1).alias("defences"),
-        "end_date", "lost_to")
+    lead = F.signum(F.col("home_score") - F.col("away_score")).cast("int")
+    matches = matches.withColumns({"year": F.year("date"), "lead": lead})
+    matches = matches.repartition(parts_for(matches), "year").sortWithinPartitions(*order)
+
+    won = F.col("lead") > 0
+    sides = [F.when(won, F.col(a)).otherwise(F.col(b)) for a, b in (("home_team", "away_team"), ("away_team", "home_team"))]
+    decided = matches.where("lead <> 0").select("year", *sides)
+    heirs = decided.mapInArrow(_heirs, "year int, first string, heir string").checkpoint()
+    holder, entering = None, {}
+    for (year,) in results.select(F.year(parse_date("date")).alias("year")).where("year IS NOT NULL").distinct().orderBy("year").collect():
+        entering[year] = holder
+        heir = heirs.where((F.col("year") == year) & F.col("first").eqNullSafe(F.lit(holder))).collect()  # one row at most
+        holder = heir[0]["heir"] if heir else holder
+
+    columns = "year int, n long, team string, start_date date, defences long, end_date date, lost_to string"
+    reigns = matches.select("year", "date", "home_team", "away_team", "lead").mapInArrow(functools.partial(_reigns, entering), columns).checkpoint()
+    # One row per year: how often the title changed hands before it.
+    before = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = reigns.groupBy("year").agg(F.max("n").alias("changes")).select("year", F.coalesce(F.sum("changes").over(before), F.lit(0)).alias("earlier"))
+    return reigns.join(F.broadcast(years), "year").groupBy((F.col("earlier") + F.col("n")).alias("reign")).agg(
+        F.max("team").alias("team"), F.max("start_date").alias("start_date"), F.sum("defences").alias("defences"),
+        F.max("end_date").alias("end_date"), F.max("lost_to").alias("lost_to"))

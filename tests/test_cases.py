@@ -4,6 +4,8 @@ odd lines and the jobs that repair or decide something. All rows are made up."""
 from __future__ import annotations
 
 import datetime
+import os
+import random
 import re
 import unicodedata
 
@@ -21,7 +23,7 @@ from matchstats.plans.finals import edition_summaries, tournament_winners
 from matchstats.plans.goals import hat_tricks
 from matchstats.plans.quality import duplicate_goal_rows
 from matchstats.sources import ingest
-from matchstats.sources.files import input_id, read_exports, replace_output, work_path
+from matchstats.sources.files import input_id, read_exports, replace_output, work_path, work_root
 from matchstats.sources.tables import GOALSCORERS_COLUMNS, RESULTS_COLUMNS, read_confederation_entries
 
 RESULTS = ", ".join(f"{c} string" for c in RESULTS_COLUMNS)
@@ -190,6 +192,33 @@ def test_the_title_passes_with_each_defeat_of_its_holder(spark):
     assert chronicle.lineal_title_reigns(spark.createDataFrame([], RESULTS)).collect() == []
 
 
+def test_title_reigns_pass_over_years_and_leave_little_on_disk(spark):
+    # Made-up matches of twelve teams over five years; the title is followed match by match.
+    rng = random.Random(5)
+    played = sorted((str(datetime.date(2000, 1, 1) + datetime.timedelta(days=rng.randrange(1800))), *rng.sample("ABCDEFGHIJKL", 2),
+                     rng.randrange(3), rng.randrange(3)) for _ in range(3000))
+    expected = []
+    for day, home, away, h, a in played:
+        if h != a and (not expected or expected[-1][0] == (away if h > a else home)):
+            winner = home if h > a else away
+            if expected:
+                expected[-1][3:] = day, winner
+            expected.append([winner, day, 0, None, None])
+        elif expected and expected[-1][0] in (home, away):
+            expected[-1][2] += 1
+
+    def used():
+        root = re.sub("^file:/*", "/", work_root(spark))
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files)
+
+    before = used()
+    results = spark.createDataFrame([_match(d, x, y, str(h), str(a)) for d, x, y, h, a in played], RESULTS)
+    found = chronicle.lineal_title_reigns(results).orderBy("reign").collect()
+    assert [r["reign"] for r in found] == list(range(1, len(expected) + 1))
+    assert [[r["team"], str(r["start_date"]), r["defences"], r["end_date"] and str(r["end_date"]), r["lost_to"]] for r in found] == expected
+    assert used() - before < 100 * len(played)
+
+
 def test_exports_are_read_by_the_header_of_each_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('x,y,z\n1,,"a,b"\n x ,y,\n')
     (tmp_path / "b.csv").write_text('more,z,y,x\nm,"",2,3\n\n')
