@@ -20,7 +20,7 @@ from matchstats.operators.graph import bfs_hops, connected_components
 from matchstats.plans import chronicle, model
 from matchstats.plans.confederations import team_name_suggestions
 from matchstats.plans.finals import edition_summaries, tournament_winners
-from matchstats.plans.goals import hat_tricks
+from matchstats.plans.goals import hat_tricks, outcomes_by_lead
 from matchstats.plans.quality import duplicate_goal_rows
 from matchstats.sources import ingest
 from matchstats.sources.files import input_id, read_exports, replace_output, work_path, work_root
@@ -219,6 +219,12 @@ def test_title_reigns_pass_over_years_and_leave_little_on_disk(spark):
     assert used() - before < 100 * len(played)
 
 
+def test_outcomes_by_lead_moves_each_table_once(spark):
+    results, goals = spark.createDataFrame([], RESULTS), spark.createDataFrame([], GOALS)
+    plan = outcomes_by_lead(results, goals)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(date", plan)) == 2
+
+
 def test_exports_are_read_by_the_header_of_each_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('x,y,z\n1,,"a,b"\n x ,y,\n')
     (tmp_path / "b.csv").write_text('more,z,y,x\nm,"",2,3\n\n')
