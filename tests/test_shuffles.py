@@ -38,3 +38,9 @@ def test_comeback_wins_move_each_table_once(tables):
     found = goal_plans.comeback_wins(*tables[:2])
     assert moves(found) == (2, 0)
     assert [(r["winner"], r["max_deficit"], r["deficit_minute"]) for r in found.collect()] == [("A", 1, 10)]
+
+
+def test_orphan_goals_do_not_broadcast_the_matches(tables):
+    found = quality.orphan_goals(*tables[:2])
+    assert moves(found) == (2, 0)
+    assert [tuple(r) for r in found.collect()] == [GOALS[3]]
