@@ -44,3 +44,9 @@ def test_orphan_goals_do_not_broadcast_the_matches(tables):
     found = quality.orphan_goals(*tables[:2])
     assert moves(found) == (2, 0)
     assert [tuple(r) for r in found.collect()] == [GOALS[3]]
+
+
+def test_merging_corrections_moves_the_matches_once(tables):
+    merged = quality.results_upsert(tables[0], tables[2])
+    assert moves(merged) == (2, 0)
+    assert sorted((r["home_score"], r["source"]) for r in merged.collect()) == [("2", "results"), ("3", "feed")]
