@@ -50,3 +50,11 @@ def test_merging_corrections_moves_the_matches_once(tables):
     merged = quality.results_upsert(tables[0], tables[2])
     assert moves(merged) == (2, 0)
     assert sorted((r["home_score"], r["source"]) for r in merged.collect()) == [("2", "results"), ("3", "feed")]
+
+
+def test_exports_are_read_without_moving_their_rows(spark, tables, tmp_path):
+    sink_csv(tables[0], f"{tmp_path}/matches", compression="gzip")
+    assert all(f.endswith(".csv.gz") for f in os.listdir(f"{tmp_path}/matches") if f.startswith("part-"))
+    found = read_exports(spark, f"{tmp_path}/matches", RESULTS_COLUMNS)
+    assert moves(found) == (0, 1)
+    assert sorted(tuple(r) for r in found.collect()) == MATCHES
