@@ -58,3 +58,15 @@ def test_exports_are_read_without_moving_their_rows(spark, tables, tmp_path):
     found = read_exports(spark, f"{tmp_path}/matches", RESULTS_COLUMNS)
     assert moves(found) == (0, 1)
     assert sorted(tuple(r) for r in found.collect()) == MATCHES
+
+
+def test_report_changes_write_only_the_merged_matches(spark, tables, tmp_path):
+    for name, table in zip(("results", "goalscorers", "match_lines"), tables):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([(1, "A", "UEFA")], "seq long, team string, confederation string").write.parquet(
+        f"{tmp_path}/confederation_entries.parquet")
+    folder = f"{work_root(spark).removeprefix('file:')}/matchstats/reports-input"
+    earlier = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    reports.report_changes(spark, str(tmp_path)).collect()
+    (written,) = set(os.listdir(folder)) - earlier
+    assert spark.read.parquet(f"{folder}/{written}").columns == RESULTS_COLUMNS
