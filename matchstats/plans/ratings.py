@@ -13,7 +13,8 @@ Freezing expectations within a period is what makes the computation a Spark
 job rather than one long chain: each year is one join of that year's matches
 with the current ratings (one row per team) and one aggregation, and the
 matches are stored once partitioned by year so an iteration reads only its
-own year. The ratings after every match then come from running totals per
+own year. What each match changed is stored as well, so the matches meet the
+ratings once. The ratings after every match then come from running totals per
 team (the two-level sequence operator), so no team's history is ever sorted
 in a single task.
 """
@@ -56,8 +57,8 @@ class _Step:
             .otherwise(0.0)
         )
         self.change = (F.lit(k) * (score - expected)).alias("home_change")
-        self.home_rating = [F.col("period"), F.col("team").alias("home_team"), F.col("rating").alias("rh")]
-        self.away_rating = [F.col("period"), F.col("team").alias("away_team"), F.col("rating").alias("ra")]
+        self.home_rating = [F.col("team").alias("home_team"), F.col("rating").alias("rh")]
+        self.away_rating = [F.col("team").alias("away_team"), F.col("rating").alias("ra")]
         self.moves = F.inline(
             F.array(
                 F.struct(F.col("home_team").alias("team"), F.col("home_change").alias("value"),
@@ -70,20 +71,19 @@ class _Step:
         self.rating = (
             F.sum("value") + F.when(F.max(F.col("is_start").cast("int")) == 1, F.lit(0.0)).otherwise(F.lit(initial))
         ).alias("rating")
-        self.period = F.col("period")
 
     def changes(self, matches: DataFrame, start: DataFrame) -> DataFrame:
-        """Per match: the home side's rating change, from the start-of-period
-        ratings ``start`` (``period, team, rating``; missing teams at ``initial``)."""
-        rated = matches.join(start.select(*self.home_rating), ["period", "home_team"], "left").join(
-            start.select(*self.away_rating), ["period", "away_team"], "left"
+        """Per match of one period: the home side's rating change, from the start-of-period
+        ratings ``start`` (``team, rating``; missing teams at ``initial``)."""
+        rated = matches.join(start.select(*self.home_rating), "home_team", "left").join(
+            start.select(*self.away_rating), "away_team", "left"
         )
-        return rated.select("*", self.change)
+        return rated.select("date", "match_id", "home_team", "away_team", self.change)
 
-    def next_start(self, matches: DataFrame, start: DataFrame, this: int) -> DataFrame:
-        """Ratings after period ``this``: held ratings and the period's changes
+    def next_start(self, changes: DataFrame, start: DataFrame) -> DataFrame:
+        """Ratings after a period: held ratings and the period's changes
         summed per team in one aggregation, a new team starting from ``initial``."""
-        moves = self.changes(matches.where(self.period == this), start).select(self.moves)
+        moves = changes.select(self.moves)
         return moves.unionByName(start.select(*self.held)).groupBy("team").agg(self.rating)
 
 
@@ -97,11 +97,11 @@ def elo_ratings(
 ) -> DataFrame:
     """Ratings before and after every played, dated match of every team.
 
-    ``work_dir`` (a new shared folder) receives the matches partitioned by year and
-    the ratings history (each team's rating at the start of every year). Returns ``team, seq, date, opponent, rating_before,
-    rating_after``.
+    ``work_dir`` (a new shared folder) receives the matches partitioned by year, their
+    rating changes and each team's rating at the start of every year. Returns ``team, seq,
+    date, opponent, rating_before, rating_after``.
     """
-    matches_dir, history_dir = f"{work_dir}/matches", f"{work_dir}/ratings"
+    matches_dir, changes_dir = f"{work_dir}/matches", f"{work_dir}/changes"
     played = _played(results)
     # A few tasks write each year, so a year has a few files however many tasks read the table.
     spread = F.pmod(F.xxhash64("home_team", "away_team", "date"), F.lit(8))
@@ -110,21 +110,20 @@ def elo_ratings(
     periods = [r[0] for r in matches.select("period").distinct().orderBy("period").collect()]
 
     step = _Step(k, home_advantage, initial)
-    start = spark.createDataFrame([], "period int, team string, rating double")
-    for this, following in zip(periods, periods[1:]):
-        # Each year's ratings are written before the next year reads them: the
-        # next year joins them twice (home and away side), so planning years
-        # lazily on top of each other would double the plan with every year.
-        path = f"{history_dir}/period={following}"
-        step.next_start(matches, start, this).write.mode("overwrite").parquet(path)
-        start = spark.read.parquet(path).withColumn("period", F.lit(following))
-
-    history = (
-        spark.read.parquet(history_dir)
-        if len(periods) > 1
-        else spark.createDataFrame([], "team string, rating double, period int")
-    )
-    changes = step.changes(matches, history)
+    start = spark.createDataFrame([], "team string, rating double")
+    columns = "date date, match_id long, home_team string, away_team string, home_change double"
+    for this, following in zip(periods, [*periods[1:], None]):
+        # Each year's changes and ratings are written before the next year reads them:
+        # it joins the ratings twice (home and away side), so planning years lazily on
+        # top of each other would double the plan with every year.
+        path = f"{changes_dir}/year={this}"
+        step.changes(matches.where(F.col("period") == this), start).write.parquet(path)
+        if following is not None:
+            held = f"{work_dir}/ratings/year={following}"
+            step.next_start(spark.read.schema(columns).parquet(path), start).write.parquet(held)
+            start = spark.read.schema("team string, rating double").parquet(held)
+
+    changes = spark.read.schema(columns).parquet(changes_dir) if periods else spark.createDataFrame([], columns)
     home = F.struct(
         F.col("home_team").alias("team"), F.col("away_team").alias("opponent"), F.col("home_change").alias("change")
     )

@@ -11,7 +11,7 @@ import pytest
 
 from matchstats.jobs import reports
 from matchstats.plans import goals as goal_plans
-from matchstats.plans import quality
+from matchstats.plans import quality, ratings
 from matchstats.sources.files import read_exports, sink_csv, work_root
 from matchstats.sources.tables import GOALSCORERS_COLUMNS, MATCH_LINES_SCHEMA, RESULTS_COLUMNS
 
@@ -70,3 +70,9 @@ def test_report_changes_write_only_the_merged_matches(spark, tables, tmp_path):
     reports.report_changes(spark, str(tmp_path)).collect()
     (written,) = set(os.listdir(folder)) - earlier
     assert spark.read.parquet(f"{folder}/{written}").columns == RESULTS_COLUMNS
+
+
+def test_ratings_do_not_look_up_the_matches_again(spark, tables, tmp_path):
+    found = ratings.elo_ratings(spark, tables[0], f"{tmp_path}/ratings")
+    assert moves(found)[1] == 0
+    assert {r["team"]: r["seq"] for r in found.collect()} == {"A": 1, "B": 2, "C": 1}
