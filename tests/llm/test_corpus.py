@@ -17,8 +17,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchstats.llm import (
-    exact_dedup, html_text, language, links, mixing, near_dedup, packing, secrets, substring_dedup, vector_dedup, warc,
+    exact_dedup, html_text, jobs, language, links, mixing, near_dedup, packing, secrets, substring_dedup, vector_dedup, warc,
 )
+from matchstats.llm.common import keep
 from matchstats.llm.shingles import hash_words
 
 COLUMNS = "doc_id long, text string, lang string, source string, size long, part string"
@@ -190,6 +191,20 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix(_docs(spark, [])).count() == 0
 
 
+def test_mixed_words_are_counted_in_the_training_order(spark, tmp_path, monkeypatch):
+    rows = [(i % 300, " ".join(["w"] * (1 + i % 90)), None, source, 0, "") for i, source in enumerate(["a", "b", None, "c"] * 100)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, None, None, "a", 0, "")], COLUMNS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    written = []
+    monkeypatch.setattr(jobs, "keep", lambda df, name: written.append(keep(df, name)) or written[-1])
+    found = jobs.mix_sources(spark, str(tmp_path)).collect()
+    order = written[-1].select("position", "text").collect()
+    assert [r["position"] for r in order] == sorted(p for r in found for p in r["positions"])
+    assert sum(len((r["text"] or "").split()) for r in order) == sum(r["taken"] for r in found)
+    assert all(r["taken"] == r["size"] * len(r["positions"]) for r in found)
+    assert Counter(r["doc_id"] for r in found) == Counter(r["doc_id"] for r in docs.collect())
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(4)
     make = {"aa": "kalomi nupe riso", "bb": "zoxy qarv wugh"}
