@@ -10,6 +10,7 @@ import os
 import pytest
 
 from matchstats.jobs import reports
+from matchstats.operators import sequences
 from matchstats.plans import goals as goal_plans
 from matchstats.plans import quality, ratings
 from matchstats.sources.files import read_exports, sink_csv, work_root
@@ -76,3 +77,8 @@ def test_ratings_do_not_look_up_the_matches_again(spark, tables, tmp_path):
     found = ratings.elo_ratings(spark, tables[0], f"{tmp_path}/ratings")
     assert moves(found)[1] == 0
     assert {r["team"]: r["seq"] for r in found.collect()} == {"A": 1, "B": 2, "C": 1}
+
+
+def test_parts_stay_small_however_large_the_table(spark):
+    rows = spark.range(8_000_000)
+    assert rows.count() / sequences.parts_for(rows) <= 250_000
